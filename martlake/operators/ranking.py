@@ -52,11 +52,11 @@ def rank_desc(df: DataFrame, by: Sequence[str], value: str, rank_col: str = "ran
     adds the group's non-NULL row count."""
     by = list(by)
     pos = value_positions(df, by, value, descending=True).select(
-        *by, value, (F.col("before") + 1).cast("int").alias(rank_col), F.col("n").alias("_n"))
+        *by, value, (F.col("before") + 1).cast("int").alias(rank_col), F.col("n").alias("__n"))
     out = df.join(pos, by + [value], "left")
     if count_col:
-        out = out.withColumn(count_col, F.col("_n"))
-    return out.drop("_n")
+        out = out.withColumn(count_col, F.col("__n"))
+    return out.drop("__n")
 
 
 def average_ranks(df: DataFrame, by: Sequence[str], value: str, rank_col: str = "avg_rank") -> DataFrame:

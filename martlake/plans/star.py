@@ -362,13 +362,13 @@ def store_dim(t: Tables, connectors=CONNECTORS) -> DataFrame:
     return store_members(t, connectors).select(*STORE_DIM_COLS)
 
 
-def widen(fact: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+def widen(fact: DataFrame, products: DataFrame, stores: DataFrame, extra: tuple = ()) -> DataFrame:
     """Fact rows with product and store attributes; orphans dropped.  The
     dimensions are far smaller than the fact, so adaptive execution
     broadcasts them when under the broadcast threshold and falls back to a
     skew-aware sort-merge join when not."""
     p = products.select("retailer", "product_id", "product_key", "product_name", "brand", "category",
-                        "subcategory", "supplier_name")
+                        "subcategory", "supplier_name", *extra)
     s = stores.select("retailer", "store_id", "store_key", "store_name", "chain", "district", "region")
     return fact.join(p, ["retailer", "product_id"]).join(s, ["retailer", "store_id"])
 
@@ -380,8 +380,8 @@ WIDENED_COLS = [
 ]
 
 
-def widened(t: Tables) -> DataFrame:
-    return widen(sales_fact(t), product_dim(t), store_dim(t)).select(*WIDENED_COLS)
+def widened(t: Tables, extra: tuple = ()) -> DataFrame:
+    return widen(sales_fact(t), product_dim(t), store_dim(t), extra).select(*WIDENED_COLS, *extra)
 
 
 def with_category(fact: DataFrame, t: Tables, extra: tuple = ()) -> DataFrame:
