@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def _phi(x: float) -> float:
@@ -65,12 +66,12 @@ def chi2_tail(x: float, df: float) -> float:
     return _gammaincc(df / 2.0, x / 2.0)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _norm_cdf_udf(z: pd.Series) -> pd.Series:
     return z.astype("float64").map(_phi)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _chi2_sf_udf(x: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series([chi2_tail(a, b) for a, b in zip(x.astype("float64"), df.astype("float64"))])
 

@@ -101,3 +101,40 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     ).withColumn("q", F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo")))
     wide = per_q.groupBy(*by, "n").pivot("qi", list(range(len(probs)))).agg(F.first("q"))
     return wide.select(*by, "n", *[F.col(str(i)).alias(f"q_{i}") for i in range(len(probs))])
+
+
+def cumulative(counts: DataFrame, by: Sequence[str], value: str, cols: Sequence[str], descending: bool = False,
+               buckets: int = BUCKETS) -> DataFrame:
+    """Running sums over distinct values without a per-group window.
+
+    ``counts`` has one row per (group, value) with additive columns ``cols``.
+    Adds ``before_<c>`` (sum over values strictly earlier in the order) and
+    ``total_<c>`` (group total) for each column."""
+    by = list(by)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy(*by).agg(F.percentile_approx(value, probs, 10000).alias("_bounds"),
+                                     *[F.sum(c).alias(f"total_{c}") for c in cols])
+    cmp = (lambda b: b > F.col(value)) if descending else (lambda b: b < F.col(value))
+    bucketed = (counts.join(bounds, by) if by else counts.crossJoin(bounds)).withColumn(
+        "_bucket", F.size(F.filter("_bounds", cmp))).drop("_bounds")
+    totals = bucketed.groupBy(*by, "_bucket").agg(*[F.sum(c).alias(f"_b_{c}") for c in cols])
+    w_off = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_bucket", *[F.coalesce(F.sum(f"_b_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}")
+                                              for c in cols])
+    ordered = F.col(value).desc() if descending else F.col(value).asc()
+    w_in = Window.partitionBy(*by, "_bucket").orderBy(ordered).rowsBetween(Window.unboundedPreceding, -1)
+    out = bucketed.join(offsets, by + ["_bucket"])
+    return out.select(*[c for c in bucketed.columns if c != "_bucket"], *[
+        (F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0))).alias(f"before_{c}") for c in cols])
+
+
+def two_sample_ks(df: DataFrame, by: Sequence[str], value: str, side: str) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov statistic per group: ``side`` is 1 for
+    the first sample and 0 for the second.  Empirical distribution functions
+    are evaluated after all equal values.  Returns group, n, m and d."""
+    by = list(by)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(
+        F.count_if(F.col(side) == 1).alias("a"), F.count_if(F.col(side) == 0).alias("b"))
+    c = cumulative(counts, by, value, ["a", "b"])
+    gap = F.abs((F.col("before_a") + F.col("a")) / F.col("total_a") - (F.col("before_b") + F.col("b")) / F.col("total_b"))
+    return c.groupBy(*by).agg(F.first("total_a").alias("n"), F.first("total_b").alias("m"), F.max(gap).alias("d"))
