@@ -9,11 +9,13 @@ shared storage.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+_LOCAL_DIR = None
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -32,6 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # a single-machine session has no shared storage; a private
+        # temporary folder of this process stands in for it
+        global _LOCAL_DIR
+        if _LOCAL_DIR is None:
+            _LOCAL_DIR = tempfile.mkdtemp(prefix="martlake-")
+        path = _LOCAL_DIR
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -47,3 +56,21 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         base += "/run-" + uuid.uuid4().hex[:12]
     return "/".join([base, *parts])
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point the context's checkpoint folder at ``spark.checkpoint.dir``."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = shared_dir(spark)
+    sc.setCheckpointDir(path + "/martlake/checkpoints")
+    return sc.getCheckpointDir()
+
+
+def cut_lineage(df):
+    """Materialize ``df`` in the shared checkpoint folder and continue from
+    there, so iterative jobs keep short plans and survive lost executors."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
