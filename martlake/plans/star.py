@@ -41,7 +41,8 @@ STORE_MASTER_COLS = [
     "store_country", "store_latitude", "store_longitude", "store_manager", "store_phone", "store_status",
     "district_key", "district", "region_key", "region",
 ]
-DEC0 = F.lit(None).cast("decimal(18,4)")
+def _null_dec():
+    return F.lit(None).cast("decimal(18,4)")
 
 
 def _not_null(*cols: str):
@@ -149,7 +150,7 @@ def clean_sales(t: Tables, connectors=CONNECTORS) -> DataFrame:
         df = df.withColumn("retailer", F.lit(c.retailer)).withColumn("date_key", F.col("end_date"))
         frames.append(df)
     out = _union(frames)
-    return out.select(*[F.col(x) if x in out.columns else DEC0.alias(x) for x in CLEAN_SALES_COLS])
+    return out.select(*[F.col(x) if x in out.columns else _null_dec().alias(x) for x in CLEAN_SALES_COLS])
 
 
 def clean_inventory(t: Tables, connectors=CONNECTORS) -> DataFrame:
@@ -160,7 +161,7 @@ def clean_inventory(t: Tables, connectors=CONNECTORS) -> DataFrame:
     out = _union(frames)
     for x in ("allocated_quantity", "available_quantity"):
         if x not in out.columns:
-            out = out.withColumn(x, DEC0)
+            out = out.withColumn(x, _null_dec())
     return out
 
 
@@ -227,7 +228,8 @@ def grocery_fact(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
 
 # ------------------------------------------------------------------ hierarchy
 
-_NEWEST = [F.col("report_date").desc_nulls_last(), F.col("ingestion_timestamp").desc_nulls_last()]
+def _newest():
+    return [F.col("report_date").desc_nulls_last(), F.col("ingestion_timestamp").desc_nulls_last()]
 
 
 def _clean_master(df: DataFrame, key: str) -> DataFrame:
@@ -251,10 +253,10 @@ def _levels(rows: DataFrame, specs: list[tuple[str, str, str, str | None]]) -> D
     for level, key, name, parent in specs:
         keys = rows.where(F.col(key).isNotNull()).select(*grp, F.col(key).alias("member_key")).distinct()
         src = rows.withColumnRenamed(key, "member_key")
-        names = newest_value(src, grp + ["member_key"], name, _NEWEST, "member_name")
+        names = newest_value(src, grp + ["member_key"], name, _newest(), "member_name")
         out = keys.join(names, grp + ["member_key"], "left")
         if parent:
-            parents = newest_value(src, grp + ["member_key"], parent, _NEWEST, "parent_key")
+            parents = newest_value(src, grp + ["member_key"], parent, _newest(), "parent_key")
             out = out.join(parents, grp + ["member_key"], "left")
         else:
             out = out.withColumn("parent_key", F.lit(None).cast("string"))
