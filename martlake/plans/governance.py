@@ -255,3 +255,47 @@ def gate_scores(df: DataFrame, name: str, threshold: float = 0.8) -> DataFrame:
 def ingestion_gate(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reduce(DataFrame.unionByName, [gate_scores(t(n), n) for n in GATE_TABLES])
+
+
+def daily_completeness(df: DataFrame, ts: str = "ingestion_timestamp") -> DataFrame:
+    """One run per UTC load date: rows and the mean non-NULL share of the
+    columns over that day's rows."""
+    cols = df.columns
+    g = df.groupBy(F.to_date(ts).alias("run_date")).agg(F.count(F.lit(1)).alias("row_count"),
+                                                        *[F.count(c).alias(f"_n{i}") for i, c in enumerate(cols)])
+    score = reduce(lambda a, b: a + b, [F.col(f"_n{i}") / F.col("row_count") for i in range(len(cols))]) / len(cols)
+    return g.select("run_date", "row_count", score.alias("score"))
+
+
+def daily_quality_anomalies(spark: SparkSession, base_dir: str, min_runs: int = 10, k: float = 2.0) -> DataFrame:
+    """Completeness history of the retail sales feed by load date; from the
+    10th run on, a run is anomalous beyond ``k`` population deviations of
+    all earlier runs.  The history has one row per day, so its window is
+    small whatever the feed size."""
+    from pyspark.sql import Window
+
+    h = daily_completeness(Tables(spark, base_dir)("retail_store_sales"))
+    w = Window.orderBy("run_date")
+    prior = w.rowsBetween(Window.unboundedPreceding, -1)
+    h = h.withColumns({"run_number": F.row_number().over(w).cast("int"), "prior_mean": F.avg("score").over(prior),
+                       "prior_std": F.stddev_pop("score").over(prior)})
+    anomaly = (F.col("run_number") >= min_runs) & (F.abs(F.col("score") - F.col("prior_mean")) > k * F.col("prior_std"))
+    return h.select("run_date", "run_number", "row_count", "score", "prior_mean", "prior_std",
+                    F.coalesce(anomaly, F.lit(False)).alias("is_anomaly"))
+
+
+def quality_trend(spark: SparkSession, base_dir: str, last: int = 10) -> DataFrame:
+    """Slope of daily completeness over each feed's last ten runs."""
+    from martlake.plans.monitoring import trend_of_last
+
+    t = Tables(spark, base_dir)
+    feeds = ["retail_store_sales", "grocery_location_sales", "retail_store_inventory", "grocery_location_inventory"]
+    h = reduce(DataFrame.unionByName, [daily_completeness(t(n)).withColumn("table_name", F.lit(n)) for n in feeds])
+    runs = h.groupBy("table_name").agg(F.count(F.lit(1)).alias("runs"))
+    tr = trend_of_last(h, ["table_name"], "run_date", "score", last)
+    j = runs.join(tr, "table_name")
+    enough = F.col("runs") >= last
+    trend = (F.when(~enough, "insufficient").when(F.col("slope") > 0.01, "improving")
+             .when(F.col("slope") < -0.01, "declining").otherwise("stable"))
+    return j.select("table_name", "runs", F.col("mean").alias("mean_score"),
+                    F.when(enough, F.col("slope")).alias("slope"), trend.alias("trend"))

@@ -291,3 +291,71 @@ def champion_challenger(spark: SparkSession, base_dir: str, model: str = "high_v
                      & F.col("passes_gates"), F.lit(False))
     return j.select("model_version", "role", "rows", "accuracy", "precision", "recall", "passes_gates",
                     rec.alias("recommended"))
+
+
+def baseline_bins(scores: DataFrame, bins: int = 10) -> DataFrame:
+    """October probabilities per model version: range and bin shares."""
+    oct_ = scores.where(_month_filter("scored_at", 2024, 10) & F.col("probability").isNotNull()
+                        & ~F.isnan("probability"))
+    rng = oct_.groupBy(*MODEL).agg(F.min("probability").alias("lo"), F.max("probability").alias("hi"))
+    b = F.greatest(F.lit(1), F.ceil((F.col("probability") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins)).cast("int")
+    shares = oct_.join(rng, MODEL).where(F.col("hi") > F.col("lo")).groupBy(*MODEL).agg(
+        *[(F.count_if(b == i) / F.count(F.lit(1))).alias(f"r{i}") for i in range(1, bins + 1)])
+    return rng.join(shares, MODEL, "left")
+
+
+def psi_against(df: DataFrame, base: DataFrame, by: list, bins: int = 10) -> DataFrame:
+    """PSI of each group's probabilities against the version baseline bins."""
+    j = df.where(F.col("probability").isNotNull() & ~F.isnan("probability")).join(F.broadcast(base), MODEL)
+    ok = (F.col("probability") >= F.col("lo")) & (F.col("probability") <= F.col("hi")) & (F.col("hi") > F.col("lo"))
+    b = F.greatest(F.lit(1), F.ceil((F.col("probability") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins))
+    g = j.where(ok).groupBy(*by).agg(*[F.count_if(b == i).alias(f"c{i}") for i in range(1, bins + 1)],
+                                     *[F.first(f"r{i}").alias(f"r{i}") for i in range(1, bins + 1)])
+    tot = sum(F.col(f"c{i}") for i in range(1, bins + 1))
+    terms = [F.when((F.col(f"c{i}") > 0) & (F.col(f"r{i}") > 0),
+                    (F.col(f"c{i}") / tot - F.col(f"r{i}")) * F.log(F.col(f"c{i}") / tot / F.col(f"r{i}")))
+             .otherwise(F.lit(0.0)) for i in range(1, bins + 1)]
+    return g.select(*by, F.when(tot > 0, sum(terms)).alias("psi"))
+
+
+def model_monitoring_run(spark: SparkSession, base_dir: str, psi_alert: float = 0.2,
+                         anomaly_alert: float = 0.15) -> DataFrame:
+    """One monitoring pass over every labelled scoring batch: batch
+    performance, prediction PSI against October, the share of the batch's
+    customers flagged anomalous, and the alerts these raise after cooldown
+    suppression."""
+    from martlake.plans import alerts as alert_plans
+    from martlake.plans.ml import anomaly_model
+
+    t = Tables(spark, base_dir)
+    scores = t("model_scores")
+    perf = batch_performance(spark, base_dir)
+    psi = psi_against(scores, baseline_bins(scores), MODEL + ["batch_id"])
+    clean, score, cutoff, _ = anomaly_model(spark, base_dir)
+    flags = score(clean).select("customer_id", (F.col("anomaly_score") > cutoff).alias("_flag"))
+    rate = scores.join(flags, "customer_id").groupBy(*MODEL, "batch_id").agg(
+        F.avg(F.col("_flag").cast("double")).alias("anomaly_rate"))
+    times = scores.groupBy(*MODEL, "batch_id").agg(F.max("scored_at").alias("alert_time"))
+    run = perf.join(psi, MODEL + ["batch_id"], "left").join(rate, MODEL + ["batch_id"], "left").join(
+        times, MODEL + ["batch_id"])
+    raised = run.select(*MODEL, "batch_id", "alert_time", F.inline(F.array(
+        F.struct(F.lit("performance").alias("alert_type"), F.lit(None).cast("string").alias("feature_name"),
+                 F.col("accuracy").alias("score"), F.col("alert").alias("_on"), F.lit(1).alias("_i")),
+        F.struct(F.lit("drift").alias("alert_type"), F.lit("prediction").alias("feature_name"),
+                 F.col("psi").alias("score"), F.coalesce(F.col("psi") > psi_alert, F.lit(False)).alias("_on"),
+                 F.lit(2).alias("_i")),
+        F.struct(F.lit("anomaly_rate").alias("alert_type"), F.lit(None).cast("string").alias("feature_name"),
+                 F.col("anomaly_rate").alias("score"),
+                 F.coalesce(F.col("anomaly_rate") > anomaly_alert, F.lit(False)).alias("_on"), F.lit(3).alias("_i")))))
+    raised = raised.where("_on").select(
+        (F.col("batch_id") * 10 + F.col("_i") + F.xxhash64("model_name", "model_version") % 1000 * 100000000)
+        .alias("alert_id"), "alert_time", F.col("model_name"), "alert_type", "feature_name",
+        F.lit("high").alias("severity"), "score", "model_version", "batch_id")
+    emitted = alert_plans.suppress(raised.drop("model_version", "batch_id")).select("alert_id", F.lit(True).alias("_e"))
+    al = raised.join(emitted, "alert_id", "left").groupBy(*MODEL, "batch_id").agg(
+        F.array_sort(F.collect_list("alert_type")).alias("alerts_raised"),
+        F.array_sort(F.collect_list(F.when(F.col("_e"), F.col("alert_type")))).alias("alerts_emitted"))
+    return run.join(al, MODEL + ["batch_id"], "left").select(
+        *MODEL, "batch_id", "batch_number", "labelled", "accuracy", "f1", "psi", "anomaly_rate",
+        F.coalesce("alerts_raised", F.array().cast("array<string>")).alias("alerts_raised"),
+        F.coalesce("alerts_emitted", F.array().cast("array<string>")).alias("alerts_emitted"))

@@ -234,20 +234,6 @@ def stream_variant_hourly_accuracy(spark: SparkSession, base_dir: str) -> DataFr
 
 # ------------------------------------------------------------ drift monitor
 
-def baseline_bins(scores: DataFrame, bins: int = 10) -> DataFrame:
-    """October probabilities per model version: range and bin shares."""
-    oct_ = scores.where((F.col("scored_at") >= F.lit(dt.datetime(2024, 10, 1)))
-                        & (F.col("scored_at") < F.lit(dt.datetime(2024, 11, 1)))
-                        & F.col("probability").isNotNull() & ~F.isnan("probability"))
-    rng = oct_.groupBy("model_name", "model_version").agg(F.min("probability").alias("lo"),
-                                                          F.max("probability").alias("hi"))
-    b = F.greatest(F.lit(1), F.ceil((F.col("probability") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins)).cast("int")
-    shares = oct_.join(rng, ["model_name", "model_version"]).where(F.col("hi") > F.col("lo")).groupBy(
-        "model_name", "model_version").agg(*[(F.count_if(b == i) / F.count(F.lit(1))).alias(f"r{i}")
-                                             for i in range(1, bins + 1)])
-    return rng.join(shares, ["model_name", "model_version"], "left")
-
-
 def run_drift_monitor(spark: SparkSession, source_dir: str, baseline: DataFrame, out_dir: str,
                       pattern: str | None = None, files_per_batch: int | None = None, bins: int = 10,
                       psi_alert: float = 0.2, available_now: bool = True):
@@ -285,6 +271,8 @@ def stream_drift_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     from martlake.sources.readers import Tables
 
     out = work_path(spark, "stream_drift_monitor", fresh=True)
+    from martlake.plans.monitoring import baseline_bins
+
     base = baseline_bins(Tables(spark, base_dir)("model_scores"))
     q, log = run_drift_monitor(spark, base_dir, base, out, pattern="model_scores.parquet")
     _finish(q)
