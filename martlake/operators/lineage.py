@@ -60,9 +60,9 @@ def summary(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         "kind", F.lit("node"))
     e = edges.groupBy(F.col("edge_type").alias("type")).agg(F.count(F.lit(1)).alias("count")).withColumn(
         "kind", F.lit("edge"))
-    dangling = edges.join(nodes.select(F.col("node_id").alias("src")), "src", "left_anti")
-    d = dangling.groupBy(F.col("edge_type").alias("type")).agg(F.count(F.lit(1)).alias("count")).withColumn(
-        "kind", F.lit("dangling"))
+    known = nodes.select(F.col("node_id").alias("src"), F.lit(True).alias("_known"))
+    d = edges.join(known, "src", "left").groupBy(F.col("edge_type").alias("type")).agg(
+        F.count_if(F.col("_known").isNull()).alias("count")).withColumn("kind", F.lit("dangling"))
     return n.unionByName(e).unionByName(d).select("kind", "type", "count")
 
 

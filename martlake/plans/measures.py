@@ -112,10 +112,11 @@ def weeks_of_supply(spark: SparkSession, base_dir: str) -> DataFrame:
     range join reduces to a filter plus an equi-join of two small
     aggregates."""
     t = Tables(spark, base_dir)
-    inv = star.with_category(_month(star.inventory_fact(t)), t)
+    products = star.product_dim(t)
+    inv = star.with_category(_month(star.inventory_fact(t)), t, products=products)
     inv_agg = inv.groupBy("retailer", "category", "month").agg(
         (F.sum("on_hand_quantity").cast("double") / _weeks_in_month()).alias("avg_on_hand"))
-    sales = star.with_category(_month(star.sales_fact(t)), t)
+    sales = star.with_category(_month(star.sales_fact(t)), t, products=products)
     in_window = F.col("date_key") >= F.date_sub(F.last_day("date_key"), 27)
     sales_agg = sales.where(in_window).groupBy("retailer", "category", "month").agg(
         F.sum("sales_quantity").cast("double").alias("units_28d"))
@@ -233,9 +234,10 @@ def sales_inventory_slice(spark: SparkSession, base_dir: str, month: dt.date = d
     end = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     in_month = (F.col("date_key") >= F.lit(month)) & (F.col("date_key") < F.lit(end))
     region_ok = F.col("region").isNull() | (F.col("region") != excluded_region)
+    products, stores = star.product_dim(t), star.store_dim(t)
 
     def sliced(fact):
-        f = star.with_region(star.with_category(fact.where(in_month), t), t)
+        f = star.with_region(star.with_category(fact.where(in_month), t, products=products), t, stores=stores)
         return f.where(region_ok)
 
     s = sliced(star.sales_fact(t)).groupBy("retailer", "category", "region").agg(

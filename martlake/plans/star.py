@@ -247,23 +247,23 @@ def _clean_master(df: DataFrame, key: str) -> DataFrame:
 
 
 def _levels(rows: DataFrame, specs: list[tuple[str, str, str, str | None]]) -> DataFrame:
-    """specs: (level, key column, name column, parent key column)."""
+    """specs: (level, key column, name column, parent key column).  All
+    levels are unpivoted into one long frame so every name and parent is
+    resolved by one window each, over (tenant, level, member)."""
     grp = ["retailer", *TENANT]
-    frames = []
-    for level, key, name, parent in specs:
-        keys = rows.where(F.col(key).isNotNull()).select(*grp, F.col(key).alias("member_key")).distinct()
-        src = rows.withColumnRenamed(key, "member_key")
-        names = newest_value(src, grp + ["member_key"], name, _newest(), "member_name")
-        out = keys.join(names, grp + ["member_key"], "left")
-        if parent:
-            parents = newest_value(src, grp + ["member_key"], parent, _newest(), "parent_key")
-            out = out.join(parents, grp + ["member_key"], "left")
-        else:
-            out = out.withColumn("parent_key", F.lit(None).cast("string"))
-        frames.append(out.withColumn("level", F.lit(level)))
-    return _union(frames).select(
-        *grp, "level", "member_key", "member_name", "parent_key",
-        hash_id("account_id", "connector_id", "member_key").alias("member_id"))
+    items = F.array(*[F.struct(F.lit(level).alias("level"), F.col(key).alias("member_key"),
+                               F.col(name).alias("member_name"),
+                               (F.col(parent) if parent else F.lit(None).cast("string")).alias("parent_key"))
+                      for level, key, name, parent in specs])
+    long = rows.select(*grp, "report_date", "ingestion_timestamp", F.inline(items)).where(
+        F.col("member_key").isNotNull())
+    part = grp + ["level", "member_key"]
+    keys = long.select(*part).distinct()
+    names = newest_value(long, part, "member_name", _newest())
+    parents = newest_value(long, part, "parent_key", _newest())
+    out = keys.join(names, part, "left").join(parents, part, "left")
+    return out.select(*grp, "level", "member_key", "member_name", "parent_key",
+                      hash_id("account_id", "connector_id", "member_key").alias("member_id"))
 
 
 def product_levels(t: Tables, connectors=CONNECTORS) -> DataFrame:
@@ -300,8 +300,11 @@ def _members(t: Tables, masters: DataFrame, key: str, fact_key_attr: str, with_u
     frames = [masters.withColumnRenamed(key, "member_key").withColumn("_priority", F.lit(1))]
     for c in connectors:
         native = c.product_key if key == "product_key" else c.store_key
-        frames.append(_fact_members(current_sales(t, c), c.retailer, native, with_upc).withColumn("_priority", F.lit(2)))
-        frames.append(_fact_members(current_inventory(t, c), c.retailer, native, with_upc)
+        # the newest row of a key over all valid feed rows is also its newest
+        # current row, so the dedupe window is not needed here
+        frames.append(_fact_members(sales_feed_valid(t, c), c.retailer, native, with_upc)
+                      .withColumn("_priority", F.lit(2)))
+        frames.append(_fact_members(inventory_feed_valid(t, c), c.retailer, native, with_upc)
                       .withColumn("_priority", F.lit(3)))
     allm = _union(frames).where(F.col("member_key").isNotNull())
     order = [F.col("_priority").asc(), F.col("report_date").desc_nulls_last(),
@@ -386,14 +389,14 @@ def widened(t: Tables, extra: tuple = ()) -> DataFrame:
     return widen(sales_fact(t), product_dim(t), store_dim(t), extra).select(*WIDENED_COLS, *extra)
 
 
-def with_category(fact: DataFrame, t: Tables, extra: tuple = ()) -> DataFrame:
+def with_category(fact: DataFrame, t: Tables, extra: tuple = (), products: DataFrame | None = None) -> DataFrame:
     """Fact rows with the product category (NULL when no member matches)."""
-    p = product_dim(t).select("retailer", "product_id", "category", *extra)
+    p = (products if products is not None else product_dim(t)).select("retailer", "product_id", "category", *extra)
     return fact.join(p, ["retailer", "product_id"], "left")
 
 
-def with_region(fact: DataFrame, t: Tables) -> DataFrame:
-    s = store_dim(t).select("retailer", "store_id", "region")
+def with_region(fact: DataFrame, t: Tables, stores: DataFrame | None = None) -> DataFrame:
+    s = (stores if stores is not None else store_dim(t)).select("retailer", "store_id", "region")
     return fact.join(s, ["retailer", "store_id"], "left")
 
 
