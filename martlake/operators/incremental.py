@@ -27,7 +27,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(p):
+        return False
+    # a dynamic partition overwrite leaves no _SUCCESS marker, so look for
+    # any data file or partition folder instead
+    return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(p))
 
 
 def high_water(spark: SparkSession, target_path: str, ts: str) -> dt.datetime:

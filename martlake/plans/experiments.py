@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.stats import chi2_sf, norm_cdf
+from martlake.session import cut_lineage
 from martlake.sources.readers import Tables
 
 # Planned traffic split of each experiment, variants in assignment order.
@@ -195,7 +196,7 @@ def effect_and_power(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def experiment_decision(spark: SparkSession, base_dir: str, min_effect: float = 0.02, min_power: float = 0.8,
                         min_rows: int = 1000) -> DataFrame:
-    a = arms(attach(events(Tables(spark, base_dir))))
+    a = cut_lineage(arms(attach(events(Tables(spark, base_dir)))))
     j = significance(a).join(effects(a), ["experiment_id", "variant"]).join(
         a.select("experiment_id", "variant", "experiment_known"), ["experiment_id", "variant"])
     j = j.withColumns({
@@ -224,7 +225,7 @@ def experiment_decision(spark: SparkSession, base_dir: str, min_effect: float =
 
 def experiment_health(spark: SparkSession, base_dir: str, max_hours: float = 720.0, tolerance: float = 0.1,
                       max_spread: float = 0.2) -> DataFrame:
-    att = attach(events(Tables(spark, base_dir)))
+    att = cut_lineage(attach(events(Tables(spark, base_dir))))
     m = metrics_by_variant(att)
     planned = spark.createDataFrame([(e, v, s) for e, parts in SPLITS.items() for v, s in parts],
                                     "experiment_id string, variant string, planned double")

@@ -14,6 +14,7 @@ from martlake.functions.cleaning import normalize_key
 from martlake.operators import checks
 from martlake.plans import star
 from martlake.plans.connectors import CONNECTORS, GROCERY, RETAIL
+from martlake.session import cut_lineage
 from martlake.sources.readers import Tables
 from martlake.sources.schemas import DDL, FEEDS, schema
 
@@ -24,8 +25,9 @@ def star_data_tests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Not-null, unique, relationship and accepted-values tests of the star;
     one row per failing row and test."""
     t = Tables(spark, base_dir)
-    sales, inv = star.sales_fact(t), star.inventory_fact(t)
-    prod, store = star.product_dim(t), star.store_dim(t)
+    # each input feeds several tests: materialize it once
+    sales, inv = cut_lineage(star.sales_fact(t)), cut_lineage(star.inventory_fact(t))
+    prod, store = cut_lineage(star.product_dim(t)), cut_lineage(star.store_dim(t))
     parts = [
         checks.check_not_null(sales, "harmonized_sales_fact",
                               ["sales_id", "store_id", "product_id", "retailer_id", "date_key"], "sales_id"),

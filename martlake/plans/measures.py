@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martlake.functions.keys import dec, month_start, plus0, minus0, ratio4, safe_ratio
 from martlake.plans import star
 from martlake.plans.connectors import GROCERY
+from martlake.session import cut_lineage
 from martlake.sources.readers import Tables
 
 
@@ -112,7 +113,7 @@ def weeks_of_supply(spark: SparkSession, base_dir: str) -> DataFrame:
     range join reduces to a filter plus an equi-join of two small
     aggregates."""
     t = Tables(spark, base_dir)
-    products = star.product_dim(t)
+    products = cut_lineage(star.product_dim(t))
     inv = star.with_category(_month(star.inventory_fact(t)), t, products=products)
     inv_agg = inv.groupBy("retailer", "category", "month").agg(
         (F.sum("on_hand_quantity").cast("double") / _weeks_in_month()).alias("avg_on_hand"))
@@ -234,7 +235,7 @@ def sales_inventory_slice(spark: SparkSession, base_dir: str, month: dt.date = d
     end = (month.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
     in_month = (F.col("date_key") >= F.lit(month)) & (F.col("date_key") < F.lit(end))
     region_ok = F.col("region").isNull() | (F.col("region") != excluded_region)
-    products, stores = star.product_dim(t), star.store_dim(t)
+    products, stores = cut_lineage(star.product_dim(t)), cut_lineage(star.store_dim(t))
 
     def sliced(fact):
         f = star.with_region(star.with_category(fact.where(in_month), t, products=products), t, stores=stores)
@@ -329,9 +330,9 @@ def category_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display labels per category and month: single brand or 'Multiple
     Values', compact amount and a variance colour against the prior month."""
     w = _month(star.widened(Tables(spark, base_dir)))
-    m = w.groupBy("retailer", "category", "month").agg(
+    m = cut_lineage(w.groupBy("retailer", "category", "month").agg(
         dec(F.sum("sales_amount")).alias("amount"),
-        F.countDistinct("brand").alias("_brands"), F.min("brand").alias("_brand"))
+        F.countDistinct("brand").alias("_brands"), F.min("brand").alias("_brand")))
     j = _join_shift(m, _shifted(m, 1, "_prev"))
     status = (F.when(F.col("_prev").isNull() | (F.col("_prev") <= 0), "Gray")
               .when(F.col("amount") > F.col("_prev") * 1.1, "Green")
@@ -343,8 +344,10 @@ def category_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_category_amounts(t: Tables) -> DataFrame:
+    """Monthly amounts per retailer and category, materialized because the
+    period comparisons join it to itself."""
     f = _month(star.with_category(star.sales_fact(t), t))
-    return f.groupBy("retailer", "category", "month").agg(dec(F.sum("sales_amount")).alias("amount"))
+    return cut_lineage(f.groupBy("retailer", "category", "month").agg(dec(F.sum("sales_amount")).alias("amount")))
 
 
 def _shifted(m: DataFrame, months: int, name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.cleaning import clean_by_type, clean_text, normalize_key
 from martlake.functions.keys import dec, hash_id, ratio4
-from martlake.operators.dedupe import latest_per_key, newest_value
+from martlake.operators.dedupe import first_rows, first_values, latest_per_key, newest_first
 from martlake.plans.connectors import CONNECTORS, GROCERY, RETAIL, Connector
 from martlake.sources.readers import Tables
 
@@ -228,8 +228,7 @@ def grocery_fact(t: Tables, as_of: dt.date = AS_OF) -> DataFrame:
 
 # ------------------------------------------------------------------ hierarchy
 
-def _newest():
-    return [F.col("report_date").desc_nulls_last(), F.col("ingestion_timestamp").desc_nulls_last()]
+
 
 
 def _clean_master(df: DataFrame, key: str) -> DataFrame:
@@ -258,10 +257,7 @@ def _levels(rows: DataFrame, specs: list[tuple[str, str, str, str | None]]) -> D
     long = rows.select(*grp, "report_date", "ingestion_timestamp", F.inline(items)).where(
         F.col("member_key").isNotNull())
     part = grp + ["level", "member_key"]
-    keys = long.select(*part).distinct()
-    names = newest_value(long, part, "member_name", _newest())
-    parents = newest_value(long, part, "parent_key", _newest())
-    out = keys.join(names, part, "left").join(parents, part, "left")
+    out = first_values(long, part, ["member_name", "parent_key"], newest_first())
     return out.select(*grp, "level", "member_key", "member_name", "parent_key",
                       hash_id("account_id", "connector_id", "member_key").alias("member_id"))
 
@@ -307,9 +303,8 @@ def _members(t: Tables, masters: DataFrame, key: str, fact_key_attr: str, with_u
         frames.append(_fact_members(inventory_feed_valid(t, c), c.retailer, native, with_upc)
                       .withColumn("_priority", F.lit(3)))
     allm = _union(frames).where(F.col("member_key").isNotNull())
-    order = [F.col("_priority").asc(), F.col("report_date").desc_nulls_last(),
-             F.col("ingestion_timestamp").desc_nulls_last()]
-    best = latest_per_key(allm, ["retailer", *TENANT, "member_key"], order)
+    order = [F.col("_priority"), *newest_first()]
+    best = first_rows(allm, ["retailer", *TENANT, "member_key"], order)
     best = best.withColumn("is_inferred", F.col("_priority") > 1).drop("_priority")
     return best.withColumnRenamed("member_key", key)
 

@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from martlake.plans import loading, star
 from martlake.plans.connectors import RETAIL
@@ -15,7 +14,7 @@ def _feed(spark, rows):
     return spark.createDataFrame(rows, DDL["retail_store_sales"])
 
 
-def test_current_sales_rules(spark):
+def test_current_sales_rules(spark, scratch):
     # invented feed rows: resends, a correction, a NULL report date, exact copies and dirty keys
     k = ("AC1", "rc-7001")
     rows = [
@@ -23,15 +22,13 @@ def test_current_sales_rules(spark):
         (*k, T(2024, 1, 5), D(2024, 1, 3), " 0000001\t", "00000001", "u", D(2024, 1, 1), D(2024, 1, 1), Decimal("7"), Decimal("1")),
         (*k, T(2024, 1, 9), None, "0000001", "00000001", "u", D(2024, 1, 1), D(2024, 1, 1), Decimal("9"), Decimal("1")),
         (*k, T(2024, 1, 5), D(2024, 1, 3), "st2", "p", None, D(2024, 1, 1), D(2024, 1, 1), Decimal("1"), None),
-        (*k, T(2024, 1, 5), D(2024, 1, 3), "ST2", "p", None, D(2024, 1, 1), D(2024, 1, 1), Decimal("2"), None),
-        (*k, T(2024, 1, 5), D(2024, 1, 3), "ST2", "p", None, D(2024, 1, 1), D(2024, 1, 1), Decimal("2"), None),
+        (*k, T(2024, 1, 5), D(2024, 1, 3), "ST2", " p", None, D(2024, 1, 1), D(2024, 1, 1), Decimal("2"), None),
+        (*k, T(2024, 1, 5), D(2024, 1, 3), "ST2", " p", None, D(2024, 1, 1), D(2024, 1, 1), Decimal("2"), None),
         (None, "rc-7001", T(2024, 1, 5), D(2024, 1, 3), "S", "P", None, D(2024, 1, 1), D(2024, 1, 1), None, None),
         (*k, T(2024, 1, 5), D(2024, 1, 3), "\t", "P", None, D(2024, 1, 1), D(2024, 1, 1), None, None),
     ]
-    df = _feed(spark, rows)
-    valid = df.withColumns({"store_key": F.upper(F.regexp_replace("store_key", r"^[ \t]+|[ \t]+$", ""))})
-    got = {(r["store_key"], r["product_key"]): r for r in star.current_sales_from(
-        valid.where(F.col("account_id").isNotNull() & (F.col("store_key") != "")), RETAIL).collect()}
+    _feed(spark, rows).write.parquet(f"{scratch}/retail_store_sales.parquet")
+    got = {(r["store_key"], r["product_key"]): r for r in star.load_retail_sales(spark, scratch).collect()}
     assert set(got) == {("0000001", "00000001"), ("ST2", "P")}
     assert got[("0000001", "00000001")]["sales_amount"] == Decimal("7")
     assert got[("ST2", "P")]["sales_amount"] == Decimal("2")
