@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, LongType, ShortType, StringType
 
 SUB = "\u001a"  # ASCII SUB (char 26), seen inside keys of raw feeds
+BLANKS = " \t"  # what key spellings are padded with
+WHITESPACE = " \t\n\r\f\u000b"  # white space trimmed from attribute text
 
 
 def _col(c) -> Column:
@@ -17,20 +19,20 @@ def normalize_key(c) -> Column:
     """Business key spelling: char 26 to a space, leading and trailing blanks
     and tabs removed, upper case, blank to NULL.  Lost leading zeros are not
     restored, as the feed may legitimately carry shorter keys."""
-    trimmed = F.regexp_replace(F.translate(_col(c), SUB, " "), r"^[ \t]+|[ \t]+$", "")
+    trimmed = F.btrim(F.translate(_col(c), SUB, " "), F.lit(BLANKS))
     return F.upper(F.nullif(trimmed, F.lit("")))
 
 
 def clean_text(c) -> Column:
     """Attribute text: char 26 to a space, white space trimmed, blank to NULL,
     upper case."""
-    trimmed = F.regexp_replace(F.translate(_col(c), SUB, " "), r"^\s+|\s+$", "")
+    trimmed = F.btrim(F.translate(_col(c), SUB, " "), F.lit(WHITESPACE))
     return F.upper(F.nullif(trimmed, F.lit("")))
 
 
 def trim_text(c) -> Column:
     """Like ``clean_text`` but keeps the case."""
-    trimmed = F.regexp_replace(F.translate(_col(c), SUB, " "), r"^\s+|\s+$", "")
+    trimmed = F.btrim(F.translate(_col(c), SUB, " "), F.lit(WHITESPACE))
     return F.nullif(trimmed, F.lit(""))
 
 

@@ -29,11 +29,14 @@ def unique_alerts(t: Tables) -> DataFrame:
 
 
 def _scan(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Emit the first alert, then each alert at least the cooldown after the
-    last emitted one."""
-    pdf = pdf.sort_values(["alert_time", "alert_id"])
-    keep, last = [], None
-    for ts, cd in zip(pdf["_ts"].to_numpy(), pdf["_cd"].to_numpy()):
+    """Emit the first alert of each session, then each alert at least the
+    cooldown after the last emitted one.  A batch holds many independent
+    sessions; the scan restarts at each one."""
+    pdf = pdf.sort_values(["_sid", "alert_time", "alert_id"])
+    keep, last, current = [], None, None
+    for sid, ts, cd in zip(pdf["_sid"].to_numpy(), pdf["_ts"].to_numpy(), pdf["_cd"].to_numpy()):
+        if sid != current:
+            current, last = sid, None
         if last is None or ts - last >= cd:
             keep.append(True)
             last = ts
@@ -42,19 +45,22 @@ def _scan(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.loc[keep, OUT_COLS]
 
 
-def suppress(alerts: DataFrame) -> DataFrame:
+def suppress(alerts: DataFrame, buckets: int = 64) -> DataFrame:
     """Cooldown suppression per (model, type, feature).  A gap of at least
     the cooldown since the previous alert always emits, so the time line of
-    each key is cut there into independent sessions (a JVM window), and
-    only each session's short sequential scan runs in Python."""
+    each key is cut there into independent sessions (a JVM window).  The
+    sessions are hashed into ``buckets`` groups, so one pandas call scans
+    many short sessions and a hot key's sessions spread over many tasks."""
     a = alerts.withColumns({"_ts": F.unix_micros("alert_time") / 1e6, "_cd": cooldown_seconds().cast("double")})
     w = Window.partitionBy(*KEY).orderBy("alert_time", "alert_id")
     gap = F.col("_ts") - F.lag("_ts").over(w)
     a = a.withColumn("_new", F.when(gap.isNull() | (gap >= F.col("_cd")), 1).otherwise(0))
     a = a.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    a = a.withColumn("_sid", F.xxhash64(*KEY, "_session"))
     schema = ("alert_id bigint, alert_time timestamp, model_name string, alert_type string, feature_name string, "
               "severity string, score double")
-    return a.select(*OUT_COLS, "_ts", "_cd", "_session").groupBy(*KEY, "_session").applyInPandas(_scan, schema)
+    return a.select(*OUT_COLS, "_ts", "_cd", "_sid").groupBy(F.pmod("_sid", F.lit(buckets)).alias("_g")) \
+        .applyInPandas(_scan, schema)
 
 
 def suppress_alerts(spark: SparkSession, base_dir: str) -> DataFrame:

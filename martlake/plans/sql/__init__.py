@@ -28,6 +28,9 @@ QUERY_SQL = {
     "purge_expired_alerts": "recent_alerts",
     "assign_variants": "variant_assignment",
     "moment_drift": "feature_moment_shift",
+    "harmonized_sales_fact": "harmonized_sales",
+    "sales_npv": "yearly_sales_npv",
+    "period_to_date_totals": "sales_to_date_totals",
 }
 
 
