@@ -61,3 +61,14 @@ def clean_by_type(df: DataFrame, overrides: dict | None = None, keep: tuple = ("
             expr = F.col(name)
         cols.append(expr.alias(name))
     return df.select(*cols)
+
+
+def standardize_sales(df: DataFrame, date_key: str, measures: list[str]) -> DataFrame:
+    """Parse a ``yyyyMMdd`` text key into ``sales_date`` and drop rows whose
+    date does not parse or whose measures are NULL or negative."""
+    parsed = df.withColumn("sales_date", F.to_date(F.try_to_timestamp(F.col(date_key).cast("string"),
+                                                                      F.lit("yyyyMMdd"))))
+    keep = F.col("sales_date").isNotNull()
+    for m in measures:
+        keep = keep & F.col(m).isNotNull() & (F.col(m) >= 0)
+    return parsed.where(keep)

@@ -220,3 +220,20 @@ def mask_dataset(df: DataFrame, rules: dict[str, tuple[str, str]] | None = None,
         F.coalesce(*[F.when(F.col("column_name") == c, F.col(f"n_{c}")) for c in rules] or [F.lit(0)])
         .alias("masked_values"))
     return out, audit
+
+
+def remap_foreign_keys(child: DataFrame, col: str, parent: DataFrame, parent_col: str, seed: str = "remap") -> DataFrame:
+    """Replace each non-NULL foreign key by a value drawn from the (masked)
+    parent column: a hash of (seed, value) picks a position among the
+    distinct parent values, so equal keys map to equal parents.  Only the
+    indexed distinct parents are joined, never a cross product."""
+    from pyspark.sql import Window
+
+    vals = parent.select(F.col(parent_col).alias("_pv")).where(F.col("_pv").isNotNull()).distinct()
+    n = vals.count()
+    if n == 0:
+        return child.withColumn(col, F.lit(None).cast(child.schema[col].dataType))
+    idx = vals.withColumn("_pos", F.row_number().over(Window.orderBy(F.xxhash64(F.lit(seed), "_pv"), "_pv")) - 1)
+    pick = F.pmod(F.xxhash64(F.lit(seed), F.col(col)), F.lit(n))
+    j = child.withColumn("_pos", F.when(F.col(col).isNotNull(), pick)).join(idx, "_pos", "left")
+    return j.withColumn(col, F.col("_pv").cast(child.schema[col].dataType)).select(*child.columns)

@@ -87,7 +87,7 @@ def current_sales_from(df: DataFrame, c: Connector) -> DataFrame:
 
 
 def current_sales(t: Tables, c: Connector) -> DataFrame:
-    return current_sales_from(sales_feed_valid(t, c), c)
+    return t.memo(("current_sales", c.retailer), lambda: current_sales_from(sales_feed_valid(t, c), c))
 
 
 def inventory_feed_valid(t: Tables, c: Connector) -> DataFrame:
@@ -108,7 +108,8 @@ def current_inventory_from(df: DataFrame, c: Connector) -> DataFrame:
 
 
 def current_inventory(t: Tables, c: Connector) -> DataFrame:
-    return current_inventory_from(inventory_feed_valid(t, c), c)
+    return t.memo(("current_inventory", c.retailer),
+                  lambda: current_inventory_from(inventory_feed_valid(t, c), c))
 
 
 def product_master_rows(t: Tables, c: Connector) -> DataFrame:
@@ -283,25 +284,30 @@ def store_levels(t: Tables, connectors=CONNECTORS) -> DataFrame:
 
 # ------------------------------------------------------------------ dimensions
 
-def _fact_members(df: DataFrame, retailer: str, key: str, with_upc: bool) -> DataFrame:
-    """Distinct keys seen in a fact with their newest row, aggregated with a
-    map-side partial aggregate before the shuffle."""
-    fields = [F.col("report_date"), F.col("ingestion_timestamp")] + ([F.col("upc")] if with_upc else [])
-    agg = df.groupBy(*TENANT, F.col(key).alias("member_key")).agg(F.max(F.struct(*fields)).alias("_s"))
-    out = agg.select(F.lit(retailer).alias("retailer"), *TENANT, "member_key", "_s.*")
-    return out
+def fact_keys(t: Tables, c: Connector, kind: str) -> DataFrame:
+    """(tenant, store, product) keys of a sales or inventory feed with the
+    newest (report_date, load, upc) of each, one map-side combined
+    aggregate.  Shared by the product and store members of one job."""
+    def build():
+        df = sales_feed_valid(t, c) if kind == "sales" else inventory_feed_valid(t, c)
+        agg = df.groupBy(*TENANT, F.col(c.store_key).alias("store_key"), F.col(c.product_key).alias("product_key")) \
+            .agg(F.max(F.struct("report_date", "ingestion_timestamp", "upc")).alias("_s"))
+        return agg
+    return t.memo(("fact_keys", c.retailer, kind), build)
 
 
 def _members(t: Tables, masters: DataFrame, key: str, fact_key_attr: str, with_upc: bool, connectors) -> DataFrame:
     frames = [masters.withColumnRenamed(key, "member_key").withColumn("_priority", F.lit(1))]
     for c in connectors:
-        native = c.product_key if key == "product_key" else c.store_key
         # the newest row of a key over all valid feed rows is also its newest
         # current row, so the dedupe window is not needed here
-        frames.append(_fact_members(sales_feed_valid(t, c), c.retailer, native, with_upc)
-                      .withColumn("_priority", F.lit(2)))
-        frames.append(_fact_members(inventory_feed_valid(t, c), c.retailer, native, with_upc)
-                      .withColumn("_priority", F.lit(3)))
+        for kind, prio in (("sales", 2), ("inventory", 3)):
+            keys = fact_keys(t, c, kind).groupBy(*TENANT, F.col(key).alias("member_key")).agg(
+                F.max("_s").alias("_s"))
+            fields = ["report_date", "ingestion_timestamp"] + (["upc"] if with_upc else [])
+            frames.append(keys.select(F.lit(c.retailer).alias("retailer"), *TENANT, "member_key",
+                                      *[F.col("_s").getField(f).alias(f) for f in fields])
+                          .withColumn("_priority", F.lit(prio)))
     allm = _union(frames).where(F.col("member_key").isNotNull())
     order = [F.col("_priority"), *newest_first()]
     best = first_rows(allm, ["retailer", *TENANT, "member_key"], order)
@@ -343,7 +349,8 @@ STORE_DIM_COLS = [
 
 
 def product_dim(t: Tables, connectors=CONNECTORS) -> DataFrame:
-    return product_members(t, connectors).select(*PRODUCT_DIM_COLS)
+    return t.memo(("product_dim", tuple(c.retailer for c in connectors)),
+                  lambda: product_members(t, connectors).select(*PRODUCT_DIM_COLS))
 
 
 def store_members(t: Tables, connectors=CONNECTORS) -> DataFrame:
@@ -359,7 +366,8 @@ def store_members(t: Tables, connectors=CONNECTORS) -> DataFrame:
 
 
 def store_dim(t: Tables, connectors=CONNECTORS) -> DataFrame:
-    return store_members(t, connectors).select(*STORE_DIM_COLS)
+    return t.memo(("store_dim", tuple(c.retailer for c in connectors)),
+                  lambda: store_members(t, connectors).select(*STORE_DIM_COLS))
 
 
 def widen(fact: DataFrame, products: DataFrame, stores: DataFrame, extra: tuple = ()) -> DataFrame:

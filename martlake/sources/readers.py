@@ -21,6 +21,14 @@ class Tables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = configure(spark)
         self.base_dir = base_dir.rstrip("/")
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """The same DataFrame object for the same derived input within one
+        job, so identical subplans can share their shuffle output."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{name}.parquet"

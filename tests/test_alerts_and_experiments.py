@@ -43,3 +43,27 @@ def test_attach_first_exposure_and_last_outcome(spark):
     got = {r["event_id"]: (r["outcome"], r["outcome_event_id"]) for r in
            experiments.attach(df.dropDuplicates(["event_id"])).collect()}
     assert got == {1: (None, None), 2: (0.0, 4)}
+
+
+def test_remap_foreign_keys_keeps_joins(spark):
+    from martlake.operators.masking import remap_foreign_keys
+
+    parent = spark.createDataFrame([(f"P{i}",) for i in range(10)], "pid string")
+    child = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None)], "id int, fk string")
+    got = {r["id"]: r["fk"] for r in remap_foreign_keys(child, "fk", parent, "pid").collect()}
+    assert got[1] == got[2] and got[1] in {f"P{i}" for i in range(10)}
+    assert got[4] is None and got[3] in {f"P{i}" for i in range(10)}
+
+
+def test_calendar_week_numbers(spark):
+    import datetime as dt
+
+    from martlake.plans.calendar import calendar_from
+
+    b = spark.createDataFrame([(dt.date(2021, 1, 1), dt.date(2021, 12, 31))], "start date, end date")
+    rows = {r["date"]: r for r in calendar_from(b).collect()}
+    assert len(rows) == 365
+    assert rows[dt.date(2021, 1, 1)]["week_number"] == 1  # ISO would say 53
+    assert rows[dt.date(2021, 1, 3)]["week_number"] == 2  # Sunday starts week 2
+    assert rows[dt.date(2021, 7, 4)]["is_holiday"] and rows[dt.date(2021, 1, 2)]["is_weekend"]
+    assert rows[dt.date(2021, 1, 4)]["week_label"] == "2021-W02"

@@ -41,3 +41,12 @@ def test_ratio_is_null_on_zero_and_rounds_half_up(spark):
 def test_clean_text_keeps_null(spark):
     df = spark.createDataFrame([(None,), ("  a b ",)], "s string")
     assert [r[0] for r in df.select(clean_text("s")).collect()] == [None, "A B"]
+
+
+def test_standardize_sales_drops_bad_rows(spark):
+    from martlake.functions.cleaning import standardize_sales
+
+    df = spark.createDataFrame([("20240131", 5.0), ("2024013x", 1.0), ("20240201", -1.0), ("20240202", None),
+                                (None, 2.0)], "k string, amount double")
+    got = [(str(r["sales_date"]), r["amount"]) for r in standardize_sales(df, "k", ["amount"]).collect()]
+    assert got == [("2024-01-31", 5.0)]
