@@ -31,6 +31,7 @@ QUERY_SQL = {
     "harmonized_sales_fact": "harmonized_sales",
     "sales_npv": "yearly_sales_npv",
     "period_to_date_totals": "sales_to_date_totals",
+    "monthly_sales_by_category_region": "monthly_sales_by_category_region",
 }
 
 
