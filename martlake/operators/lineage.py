@@ -14,11 +14,14 @@ CHANGE_WEIGHTS = {"schema": "0.80", "data": "0.60", "transformation": "0.70", "l
 CONSUMER_TYPES = ["report", "dashboard", "api"]
 
 
-def trace(edges: DataFrame, roots: DataFrame, max_depth: int = 5, direction: str = "downstream") -> DataFrame:
+def trace(edges: DataFrame, roots: DataFrame, max_depth: int = 5, direction: str = "downstream",
+          cut_every: int = 2) -> DataFrame:
     """Entities reachable from each root: direct neighbours at depth 0, theirs
     at 1 and so on, up to ``max_depth``.  A breadth-first frontier loop for
     all roots at once; each entity enters once per root at its shortest
-    depth (anti join against the visited set), so cycles end the loop."""
+    depth (anti join against the visited set), so cycles end the loop.
+    Every ``cut_every`` levels the new frontier is checkpointed so the plan
+    stays short however deep the traversal goes."""
     src, dst = ("src", "dst") if direction == "downstream" else ("dst", "src")
     e = edges.select(F.col(src).alias("_from"), F.col(dst).alias("_to")).distinct()
     r = roots.select(F.col("root_id"))
@@ -30,7 +33,8 @@ def trace(edges: DataFrame, roots: DataFrame, max_depth: int = 5, direction: str
                 .select("root_id", F.col("_to").alias("entity_id")).distinct()
                 .join(visited, ["root_id", "entity_id"], "left_anti")
                 .withColumn("depth", F.lit(depth)))
-        step = cut_lineage(step)
+        if (depth + 1) % cut_every == 0:
+            step = cut_lineage(step)
         found = step if found is None else found.unionByName(step)
         visited = visited.unionByName(step.select("root_id", "entity_id"))
         frontier = step
