@@ -108,3 +108,32 @@ def fit_features(train: DataFrame) -> FeatureFit:
         fit.categories[c] = sorted(r[c] for r in rows)
         fit.modes[c] = sorted(rows, key=lambda r: (-r["count"], r[c]))[0][c] if rows else None
     return fit
+
+
+def split_dataset(df: DataFrame, key: str, weights=(0.8, 0.2), names=("train", "test"),
+                  stratify: str | None = None) -> DataFrame:
+    """Add ``split``: rows go to ``names`` in proportion to ``weights`` by a
+    hash of ``key`` (stable across runs).  With ``stratify``, the hash order is
+    cut at exact per-class positions, so every class is split in the same
+    proportions; positions come from range-split cumulative counts."""
+    from martlake.operators.ranking import value_positions
+
+    total = float(sum(weights))
+    cums, acc = [], 0.0
+    for w in weights:
+        acc += w / total
+        cums.append(acc)
+    h = F.xxhash64(F.lit("split"), F.col(key))
+    d = df.withColumn("_h", h)
+    if stratify is None:
+        u = (F.pmod(F.col("_h"), F.lit(1_000_000)) + 0.5) / 1_000_000
+        d = d.withColumn("_u", u)
+    else:
+        pos = value_positions(d, [stratify], "_h").select(stratify, "_h", ((F.col("before") + 0.5) / F.col("n"))
+                                                          .alias("_u"))
+        d = d.join(pos, [stratify, "_h"], "left")
+    label = None
+    for name, c in zip(names, cums):
+        cond = F.col("_u") <= F.lit(c)
+        label = F.when(cond, name) if label is None else label.when(cond, name)
+    return d.withColumn("split", label.otherwise(names[-1])).drop("_h", "_u")

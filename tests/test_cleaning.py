@@ -50,3 +50,28 @@ def test_standardize_sales_drops_bad_rows(spark):
                                 (None, 2.0)], "k string, amount double")
     got = [(str(r["sales_date"]), r["amount"]) for r in standardize_sales(df, "k", ["amount"]).collect()]
     assert got == [("2024-01-31", 5.0)]
+
+
+def test_stratified_split_keeps_class_shares(spark):
+    from martlake.operators.features import split_dataset
+
+    rows = [(i, "a" if i % 10 < 7 else "b") for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, cls string")
+    got = split_dataset(df, "id", stratify="cls").groupBy("cls", "split").count().collect()
+    counts = {(r["cls"], r["split"]): r["count"] for r in got}
+    for cls, n in (("a", 1400), ("b", 600)):
+        assert abs(counts[(cls, "train")] - 0.8 * n) <= 1
+    plain = split_dataset(df, "id").groupBy("split").count().collect()
+    assert abs({r["split"]: r["count"] for r in plain}["train"] - 1600) < 120
+
+
+def test_density_curve_integrates_to_about_one(spark):
+    import random
+
+    from martlake.operators.quality import density_curve
+
+    rnd = random.Random(1)
+    df = spark.createDataFrame([(rnd.gauss(10, 2),) for _ in range(3000)], "v double")
+    pts = sorted((r["x"], r["density"]) for r in density_curve(df, "v").collect())
+    area = sum((b[0] - a[0]) * (a[1] + b[1]) / 2 for a, b in zip(pts, pts[1:]))
+    assert len(pts) == 100 and 0.95 < area <= 1.0
