@@ -32,6 +32,8 @@ QUERY_SQL = {
     "sales_npv": "yearly_sales_npv",
     "period_to_date_totals": "sales_to_date_totals",
     "monthly_sales_by_category_region": "monthly_sales_by_category_region",
+    "category_month_summary": "category_month_summary",
+    "promotion_measures": "grocery_promotion_shares",
 }
 
 
