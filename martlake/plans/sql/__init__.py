@@ -34,6 +34,8 @@ QUERY_SQL = {
     "monthly_sales_by_category_region": "monthly_sales_by_category_region",
     "category_month_summary": "category_month_summary",
     "promotion_measures": "grocery_promotion_shares",
+    "harmonized_inventory_fact": "harmonized_inventory",
+    "distinct_counts": "fact_distinct_counts",
 }
 
 
