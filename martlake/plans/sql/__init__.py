@@ -36,6 +36,9 @@ QUERY_SQL = {
     "promotion_measures": "grocery_promotion_shares",
     "harmonized_inventory_fact": "harmonized_inventory",
     "distinct_counts": "fact_distinct_counts",
+    "weekly_average_on_hand": "weekly_on_hand_by_region",
+    "weeks_of_supply": "weeks_of_supply_by_category",
+    "sales_inventory_slice": "december_sales_inventory_slice",
 }
 
 
