@@ -39,6 +39,10 @@ QUERY_SQL = {
     "weekly_average_on_hand": "weekly_on_hand_by_region",
     "weeks_of_supply": "weeks_of_supply_by_category",
     "sales_inventory_slice": "december_sales_inventory_slice",
+    "category_cagr": "category_sales_cagr",
+    "prior_period_growth": "monthly_category_growth",
+    "rank_products": "yearly_product_ranks",
+    "rolling_sales": "rolling_category_sales",
 }
 
 
