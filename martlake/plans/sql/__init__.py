@@ -43,6 +43,11 @@ QUERY_SQL = {
     "prior_period_growth": "monthly_category_growth",
     "rank_products": "yearly_product_ranks",
     "rolling_sales": "rolling_category_sales",
+    "clean_conform_sales": "cleaned_conformed_sales",
+    "sales_rule_violations": "sales_rule_breaks",
+    "sales_by_date_role": "sales_by_date_roles",
+    "classification_metrics": "class_metrics_by_version",
+    "daily_quality_anomalies": "daily_completeness_history",
 }
 
 
