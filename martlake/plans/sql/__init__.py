@@ -48,6 +48,10 @@ QUERY_SQL = {
     "sales_by_date_role": "sales_by_date_roles",
     "classification_metrics": "class_metrics_by_version",
     "daily_quality_anomalies": "daily_completeness_history",
+    "ks_drift": "feature_ks_drift",
+    "psi_drift": "feature_psi_drift",
+    "confidence_quartiles": "probability_confidence_quartiles",
+    "linear_trend": "daily_sales_trend",
 }
 
 
