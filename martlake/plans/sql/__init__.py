@@ -52,6 +52,9 @@ QUERY_SQL = {
     "psi_drift": "feature_psi_drift",
     "confidence_quartiles": "probability_confidence_quartiles",
     "linear_trend": "daily_sales_trend",
+    "feed_load_health": "feed_load_quality",
+    "performance_trend": "batch_accuracy_trend",
+    "alert_summary": "unique_alert_summary",
 }
 
 
