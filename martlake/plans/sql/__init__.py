@@ -55,6 +55,9 @@ QUERY_SQL = {
     "feed_load_health": "feed_load_quality",
     "performance_trend": "batch_accuracy_trend",
     "alert_summary": "unique_alert_summary",
+    "attach_outcomes": "attached_outcomes",
+    "variant_metrics": "variant_conversion_metrics",
+    "batch_performance": "batch_accuracy_alerts",
 }
 
 
