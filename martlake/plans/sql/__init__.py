@@ -58,6 +58,8 @@ QUERY_SQL = {
     "attach_outcomes": "attached_outcomes",
     "variant_metrics": "variant_conversion_metrics",
     "batch_performance": "batch_accuracy_alerts",
+    "histogram": "numeric_histograms",
+    "profile_numeric_columns": "numeric_column_profile",
 }
 
 
