@@ -60,6 +60,9 @@ QUERY_SQL = {
     "batch_performance": "batch_accuracy_alerts",
     "histogram": "numeric_histograms",
     "profile_numeric_columns": "numeric_column_profile",
+    "top_products": "top_products_by_category",
+    "category_share": "subcategory_sales_shares",
+    "conditional_sales": "conditional_monthly_sales",
 }
 
 
