@@ -63,6 +63,10 @@ QUERY_SQL = {
     "top_products": "top_products_by_category",
     "category_share": "subcategory_sales_shares",
     "conditional_sales": "conditional_monthly_sales",
+    "reconcile_load_counts": "load_count_reconciliation",
+    "quality_trend": "feed_completeness_trend",
+    "error_analysis": "misclassified_feature_gaps",
+    "champion_challenger": "december_champion_challenger",
 }
 
 
