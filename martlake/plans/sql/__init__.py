@@ -67,6 +67,8 @@ QUERY_SQL = {
     "quality_trend": "feed_completeness_trend",
     "error_analysis": "misclassified_feature_gaps",
     "champion_challenger": "december_champion_challenger",
+    "correlation_matrix": "pairwise_correlations",
+    "dataset_overview": "customer_table_overview",
 }
 
 
