@@ -69,6 +69,7 @@ QUERY_SQL = {
     "champion_challenger": "december_champion_challenger",
     "correlation_matrix": "pairwise_correlations",
     "dataset_overview": "customer_table_overview",
+    "reconcile_sales_totals": "sales_totals_reconciliation",
 }
 
 
