@@ -70,6 +70,7 @@ QUERY_SQL = {
     "correlation_matrix": "pairwise_correlations",
     "dataset_overview": "customer_table_overview",
     "reconcile_sales_totals": "sales_totals_reconciliation",
+    "run_expectations": "retail_sales_expectations",
 }
 
 
