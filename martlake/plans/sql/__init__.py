@@ -71,6 +71,7 @@ QUERY_SQL = {
     "dataset_overview": "customer_table_overview",
     "reconcile_sales_totals": "sales_totals_reconciliation",
     "run_expectations": "retail_sales_expectations",
+    "validate_table": "feed_structure_checks",
 }
 
 
