@@ -72,6 +72,7 @@ QUERY_SQL = {
     "reconcile_sales_totals": "sales_totals_reconciliation",
     "run_expectations": "retail_sales_expectations",
     "validate_table": "feed_structure_checks",
+    "ingestion_gate": "input_gate_scores",
 }
 
 
