@@ -73,6 +73,7 @@ QUERY_SQL = {
     "run_expectations": "retail_sales_expectations",
     "validate_table": "feed_structure_checks",
     "ingestion_gate": "input_gate_scores",
+    "load_product_masters": "current_product_masters",
 }
 
 
