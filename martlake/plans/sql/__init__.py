@@ -74,6 +74,8 @@ QUERY_SQL = {
     "validate_table": "feed_structure_checks",
     "ingestion_gate": "input_gate_scores",
     "load_product_masters": "current_product_masters",
+    "load_store_masters": "current_store_masters",
+    "load_grocery_inventory": "current_grocery_inventory",
 }
 
 
