@@ -166,7 +166,9 @@ def keep_good_quality(documents: DataFrame) -> DataFrame:
     The counts are made twice, for the estimate and for the verdict, so that no
     text is shuffled and rows with a repeated or missing id are told apart.
     """
-    core = fit_core(cut_lineage(_counted(documents).where("NOT base_failed").select(*GROUP, *FEATURES)))
+    # stored before it is filtered: a filter moves into the scan and would count every text again per word
+    counted = cut_lineage(_counted(documents).select(*GROUP, *FEATURES, "base_failed"))
+    core = fit_core(counted.where("NOT base_failed"))
     rows = documents.select(F.struct("*").alias("_row"))
     featured = with_features(with_text_counts(rows, F.col("_row.text")), F.col("_row.lang"), F.col("_row.source"))
     return with_verdict(featured, core).where("kept").select("_row.*")
