@@ -18,12 +18,13 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Transformed statistics and the least standard deviation assumed for each:
 #: most texts have no symbol or repeated line at all, which alone would make
 #: any text that has one an outlier.
+#: Shares are NULL, and unused, for texts without words.
 FEATURES = {
     "log_words": (lambda: F.log("n_words"), 0.5),
-    "log_word_length": (lambda: F.log(F.col("word_chars") / F.col("n_words")), 0.1),
-    "symbol_share": (lambda: F.sqrt(F.col("n_symbols") / F.col("n_words")), 0.1),
+    "log_word_length": (lambda: F.log(F.try_divide("word_chars", "n_words")), 0.1),
+    "symbol_share": (lambda: F.sqrt(F.try_divide("n_symbols", "n_words")), 0.1),
     "log_dup_lines": (lambda: F.log1p("n_dup_lines"), 0.5),
-    "repeat_share": (lambda: F.col("n_repeat_words") / F.col("n_words"), 0.1),
+    "repeat_share": (lambda: F.try_divide("n_repeat_words", "n_words"), 0.1),
 }
 GROUP = ["lang_key", "source_key"]
 #: Share of a group's texts that the estimate rests on.
