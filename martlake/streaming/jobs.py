@@ -28,12 +28,16 @@ from martlake.streaming.state import suppress_state
 
 def read_stream(spark: SparkSession, source_dir: str, table: str, pattern: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
-    """Arriving Parquet files of ``table`` read with its declared schema."""
+    """Arriving Parquet files of ``table`` read with its declared schema.
+
+    Everything under ``source_dir`` whose name matches ``pattern`` is read: single
+    files, and folders of part files as Spark writes them."""
     configure(spark)
-    r = spark.readStream.schema(schema(table)).option("pathGlobFilter", pattern or f"{table}*.parquet")
+    r = spark.readStream.schema(schema(table))
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(source_dir)
+    # braces make any name a pattern; a stream takes a plain path for a folder and fails on a file
+    return r.parquet(f"{source_dir}/{{{pattern or table + '*.parquet'}}}")
 
 
 def _start(writer, available_now: bool):

@@ -54,3 +54,17 @@ def test_stream_dedup_is_exactly_once(spark, sf001, scratch):
     got = spark.read.parquet(f"{scratch}/out/table")
     assert got.count() == got.select("event_id").distinct().count()
     assert got.count() == spark.read.parquet(f"{sf001}/experiment_events.parquet").select("event_id").distinct().count()
+
+
+def test_streams_read_a_table_stored_as_a_file_or_a_folder(spark, sf001, scratch):
+    table = "experiment_events.parquet"
+    spark.read.parquet(f"{sf001}/{table}").repartition(3).write.parquet(f"{scratch}/{table}")
+    want = spark.read.parquet(f"{sf001}/{table}").select("event_id").distinct().count()
+    assert jobs.stream_dedup_events(spark, scratch).count() == want
+    assert jobs.stream_dedup_events(spark, sf001).count() == want
+
+
+def test_sales_upsert_of_a_folder_equals_the_batch_load(spark, sf001, scratch):
+    table = "retail_store_sales.parquet"
+    spark.read.parquet(f"{sf001}/{table}").repartition(3).write.parquet(f"{scratch}/{table}")
+    assert _same(jobs.stream_sales_upsert(spark, scratch), star.load_retail_sales(spark, sf001))
