@@ -91,16 +91,23 @@ def chi2_sf(x: Column, df: Column) -> Column:
         _nan_to_null(_chi2_sf_udf(x.cast("double"), df.cast("double"))))
 
 
-def ks_pvalue(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
+def ks_pvalue(d: Column, n: Column, m: Column) -> Column:
     """Asymptotic two-sample Kolmogorov-Smirnov p-value:
-    2 * sum_k (-1)^(k-1) exp(-2 k^2 ne D^2), ne = n m / (n + m), clipped to
-    [0, 1]; 1 when D = 0."""
-    ne = n.cast("double") * m.cast("double") / (n + m).cast("double")
-    lam = ne * d * d
-    series = F.aggregate(
-        F.sequence(F.lit(1), F.lit(terms)),
-        F.lit(0.0),
-        lambda acc, k: acc + F.pow(F.lit(-1.0), k - 1) * F.exp(-2.0 * k * k * lam),
-    )
-    p = F.least(F.lit(1.0), F.greatest(F.lit(0.0), 2.0 * series))
-    return F.when(d.isNull(), F.lit(None)).when(d == 0, F.lit(1.0)).otherwise(p)
+    2 * sum_k (-1)^(k-1) exp(-2 k^2 x), x = D^2 n m / (n + m), clipped to
+    [0, 1]; 1 when D = 0, NULL when a side is empty.
+
+    The terms of that sum hardly shrink while x is small, so below 1 the equal
+    form 1 - sqrt(2 pi / x) * sum_k exp(-(2k - 1)^2 pi^2 / (8 x)) is summed."""
+    x = F.try_divide(n.cast("double") * m.cast("double"), (n + m).cast("double")) * d * d
+    large = 2.0 * sum((-1.0) ** (k - 1) * F.exp(-2.0 * k * k * x) for k in range(1, 8))
+    small = 1.0 - F.sqrt(F.try_divide(F.lit(2 * math.pi), x)) * sum(
+        F.exp(F.try_divide(F.lit(-((2 * k - 1) * math.pi) ** 2 / 8), x)) for k in range(1, 8))
+    p = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.when(x < 1, small).otherwise(large)))
+    return F.when(d.isNull() | (n == 0) | (m == 0), F.lit(None)).when(x < 1e-3, F.lit(1.0)).otherwise(p)
+
+
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation over the rows that have both values; NULL when
+    either of them is constant there."""
+    a, b = F.when(F.col(y).isNotNull(), F.col(x)), F.when(F.col(x).isNotNull(), F.col(y))
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(a) * F.stddev_pop(b))

@@ -117,12 +117,12 @@ def scd2_history(df: DataFrame, keys: Sequence[str], order: Sequence[Column], tr
                  valid_from: str) -> DataFrame:
     """Type 2 history: a row opens a new version when its tracked attributes
     differ (NULL equal to NULL) from the previous row of the key; each
-    version is valid until the next one starts."""
+    version is valid until the next one starts.  A version replaced at the
+    very time it starts was never valid and is left out."""
     w = Window.partitionBy(*keys).orderBy(*order)
     changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in tracked])
     first = F.lag(F.lit(1)).over(w).isNull()
     starts = df.withColumn("_start", first | changed).where(F.col("_start"))
-    wv = Window.partitionBy(*keys).orderBy(F.col(valid_from))
-    return starts.select(*keys, F.col(valid_from).alias("valid_from"),
-                         F.lead(valid_from).over(wv).alias("valid_to"), *tracked).withColumn(
-        "is_current", F.col("valid_to").isNull())
+    versions = starts.select(*keys, F.col(valid_from).alias("valid_from"), F.lead(valid_from).over(w).alias("valid_to"),
+                             *tracked, F.lead(F.lit(1)).over(w).isNull().alias("is_current"))
+    return versions.where(F.col("is_current") | ~F.col("valid_from").eqNullSafe(F.col("valid_to")))

@@ -38,7 +38,7 @@ def detect(df: DataFrame, threshold: float = 0.8, id_uniqueness: float = 0.9) ->
                  F.avg(s.rlike(SSN).cast("double")).alias(f"{f.name}__ssn"),
                  F.avg(s.rlike(CARD).cast("double")).alias(f"{f.name}__card")]
         if isinstance(f.dataType, INTEGER):
-            aggs.append((F.countDistinct(f.name) / F.count(f.name)).alias(f"{f.name}__uniq"))
+            aggs.append(F.try_divide(F.countDistinct(f.name), F.count(f.name)).alias(f"{f.name}__uniq"))
     a = df.agg(*aggs)
     items = []
     for f in df.schema.fields:

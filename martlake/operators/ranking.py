@@ -131,10 +131,12 @@ def cumulative(counts: DataFrame, by: Sequence[str], value: str, cols: Sequence[
 def two_sample_ks(df: DataFrame, by: Sequence[str], value: str, side: str) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic per group: ``side`` is 1 for
     the first sample and 0 for the second.  Empirical distribution functions
-    are evaluated after all equal values.  Returns group, n, m and d."""
+    are evaluated after all equal values.  Returns group, n, m and d, which is
+    NULL when a side is empty."""
     by = list(by)
     counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(
         F.count_if(F.col(side) == 1).alias("a"), F.count_if(F.col(side) == 0).alias("b"))
     c = cumulative(counts, by, value, ["a", "b"])
-    gap = F.abs((F.col("before_a") + F.col("a")) / F.col("total_a") - (F.col("before_b") + F.col("b")) / F.col("total_b"))
+    gap = F.abs(F.try_divide(F.col("before_a") + F.col("a"), "total_a")
+                - F.try_divide(F.col("before_b") + F.col("b"), "total_b"))
     return c.groupBy(*by).agg(F.first("total_a").alias("n"), F.first("total_b").alias("m"), F.max(gap).alias("d"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.keys import finite
-from martlake.functions.stats import chi2_sf, ks_pvalue, norm_cdf
+from martlake.functions.stats import chi2_sf, correlation, ks_pvalue, norm_cdf
 from martlake.operators import quality
 from martlake.operators.checks import duplicate_rows
 from martlake.operators.ranking import average_ranks, cumulative, exact_quantiles, two_sample_ks, value_positions
@@ -125,13 +125,13 @@ def categorical_drift(spark: SparkSession, base_dir: str, features=("customer_se
     counts = long.groupBy("feature", "v").agg(F.count_if(F.col("side") == 1).alias("r"),
                                               F.count_if(F.col("side") == 0).alias("c"))
     tot = counts.groupBy("feature").agg(F.sum("r").alias("rt"), F.sum("c").alias("ct"))
-    j = counts.join(tot, "feature").withColumn("expected", F.col("r") / F.col("rt") * F.col("ct"))
+    j = counts.join(tot, "feature").withColumn("expected", F.try_divide("r", "rt") * F.col("ct"))
     agg = j.groupBy("feature").agg(
         F.sum(F.when(F.col("expected") > 0, F.pow(F.col("c") - F.col("expected"), 2) / F.col("expected")))
         .alias("chi2"),
         F.count_if(F.col("expected") > 0).alias("_k"),
         F.array_sort(F.collect_list(F.when((F.col("r") == 0) & (F.col("c") > 0), F.col("v")))).alias("unseen"))
-    df_ = (F.col("_k") - 1).cast("int")
+    df_ = F.greatest(F.col("_k") - 1, F.lit(0)).cast("int")
     p = F.when(df_ >= 1, chi2_sf(F.col("chi2"), df_.cast("double")))
     return agg.select("feature", "chi2", df_.alias("df"), p.alias("p_value"), "unseen").withColumn(
         "drift", F.coalesce(F.col("p_value") < 0.05, F.lit(False)))
@@ -194,10 +194,10 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
                                F.col(b).alias("y")) for a, b in pairs])
     long = clean.select("_id", F.inline(items)).where(F.col("x").isNotNull() & F.col("y").isNotNull())
     key = ["column_a", "column_b"]
-    pear = long.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("pearson"))
+    pear = long.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), correlation("x", "y").alias("pearson"))
     rx = average_ranks(long, key, "x", "rx")
     rxy = average_ranks(rx, key, "y", "ry")
-    spear = rxy.groupBy(*key).agg(F.corr("rx", "ry").alias("spearman"))
+    spear = rxy.groupBy(*key).agg(correlation("rx", "ry").alias("spearman"))
     j = pear.join(spear, key, "left")
     ok = F.col("n") >= 2
     res = j.select(*key, "n", F.inline(F.array(

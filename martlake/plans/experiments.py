@@ -183,7 +183,7 @@ def effects(a: DataFrame) -> DataFrame:
     sv2 = F.when(nv > 1, mv * (1 - mv) * nv / (nv - 1))
     sd = F.sqrt(((nc - 1) * sc2 + (nv - 1) * sv2) / (nc + nv - 2))
     d = F.when(sd > 0, (mv - mc) / sd)
-    power = norm_cdf(F.abs(d) * F.sqrt(nc * nv / (nc + nv)) - Z_ALPHA)
+    power = norm_cdf(F.abs(d) * F.sqrt(nc * nv / (nc + nv)) - 1.96)
     delta = mv - mc
     req = F.when(delta != 0, F.ceil(2 * (Z_ALPHA + Z_POWER) ** 2 * mc * (1 - mc) / (delta * delta))).cast("long")
     return a.select("experiment_id", "variant", d.alias("cohens_d"), F.when(d.isNotNull(), power).alias("power"),

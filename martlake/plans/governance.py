@@ -243,13 +243,14 @@ GATE_TABLES = ["customer_profiles", "model_scores", "experiment_events", "retail
 
 
 def gate_scores(df: DataFrame, name: str, threshold: float = 0.8) -> DataFrame:
-    """Ingestion gate of one table: max(0, 1 - .5 missing - .3 duplicates)."""
+    """Ingestion gate of one table: max(0, 1 - .5 missing - .3 duplicates).
+    An empty table has no rates and fails with score 0."""
     prof = checks.cell_profile(df, nan_as_null=True)
     n_cols = len(df.columns)
     g = prof.crossJoin(checks.duplicate_rows(df)).select(
         F.lit(name).alias("table_name"), "row_count",
-        (F.col("null_cells") / (F.col("row_count") * F.lit(n_cols))).alias("missing_rate"),
-        (F.col("duplicate_rows") / F.col("row_count")).alias("duplicate_rate"))
+        F.try_divide("null_cells", F.col("row_count") * F.lit(n_cols)).alias("missing_rate"),
+        F.try_divide("duplicate_rows", "row_count").alias("duplicate_rate"))
     score = F.greatest(F.lit(0.0), 1.0 - 0.5 * F.col("missing_rate") - 0.3 * F.col("duplicate_rate"))
     return g.withColumn("score", score).withColumn("passed", F.col("score") >= threshold)
 

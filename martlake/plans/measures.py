@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.functions.keys import dec, month_start, plus0, minus0, ratio4, safe_ratio
+from martlake.functions.stats import correlation
 from martlake.plans import star
 from martlake.plans.connectors import GROCERY
 from martlake.session import cut_lineage
@@ -547,7 +548,7 @@ def linear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     p = d.select("retailer", x.alias("x"), F.col("daily_amount").cast("double").alias("y"))
     return p.groupBy("retailer").agg(
         F.count(F.lit(1)).alias("n"), F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"), F.pow(F.corr("x", "y"), 2).alias("r2"))
+        F.regr_intercept("y", "x").alias("intercept"), F.pow(correlation("x", "y"), 2).alias("r2"))
 
 
 def top_categories(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:

@@ -168,7 +168,8 @@ def train_high_value_classifiers(spark: SparkSession, base_dir: str, save: bool
     rows, fit = fit_classifiers(spark, base_dir, out_dir=out_dir)
     if out_dir:
         fit.save(spark, f"{out_dir}/_features")
-        best = sorted(rows, key=lambda r: (-r[1], r[0]))[0][0]
+        # scoring needs probabilities, which the margin of a support vector machine is not
+        best = min((r for r in rows if r[0] != "linear_svm"), key=lambda r: (-r[1], r[0]))[0]
         spark.createDataFrame([(best,)], "model string").coalesce(1).write.mode("overwrite").json(f"{out_dir}/_best")
     return _ranked_classifiers(spark, rows)
 
@@ -408,13 +409,13 @@ def sales_ml_features(spark: SparkSession, base_dir: str) -> DataFrame:
     hv = exact_quantiles(f.withColumn("amt", F.col("sales_amount").cast("double")), [], "amt", [0.8]).select(
         F.col("q_0").alias("_hv"))
     store = f.groupBy("store_id").agg(
-        F.round(F.avg(F.col("sales_amount").cast("double")), 2).alias("store_avg_sales"),
+        F.round(F.avg("sales_amount"), 2).cast("double").alias("store_avg_sales"),
         F.round(F.stddev_samp(F.col("sales_amount").cast("double")), 2).alias("store_std_sales"),
-        F.round(F.sum(F.col("sales_amount").cast("double")), 2).alias("store_total_sales"))
+        F.round(F.sum("sales_amount"), 2).cast("double").alias("store_total_sales"))
     prod = f.groupBy("product_id").agg(
-        F.round(F.avg(F.col("sales_amount").cast("double")), 2).alias("product_avg_sales"),
+        F.round(F.avg("sales_amount"), 2).cast("double").alias("product_avg_sales"),
         F.count(F.lit(1)).alias("product_frequency"),
-        F.round(F.sum(F.col("sales_amount").cast("double")), 2).alias("product_total_sales"),
+        F.round(F.sum("sales_amount"), 2).cast("double").alias("product_total_sales"),
         F.round(F.avg("unit_price"), 2).alias("product_avg_price"),
         F.round(F.stddev_samp("unit_price"), 2).alias("product_price_std"))
     j = f.crossJoin(F.broadcast(edges.drop("n"))).crossJoin(F.broadcast(hv)).join(store, "store_id", "left").join(

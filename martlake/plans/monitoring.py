@@ -286,7 +286,7 @@ def champion_challenger(spark: SparkSession, base_dir: str, model: str = "high_v
     champ = m.where(F.col("role") == "champion").select(F.col("accuracy").alias("_champ"))
     best = m.where(F.col("role") == "challenger").orderBy(F.col("accuracy").desc(), "model_version").limit(1).select(
         F.col("model_version").alias("_best"))
-    j = m.crossJoin(champ).join(best, F.col("model_version") == F.col("_best"), "left")
+    j = m.join(champ, F.lit(True), "left").join(best, F.col("model_version") == F.col("_best"), "left")
     rec = F.coalesce(F.col("_best").isNotNull() & (F.col("accuracy") > F.col("_champ") + margin)
                      & F.col("passes_gates"), F.lit(False))
     return j.select("model_version", "role", "rows", "accuracy", "precision", "recall", "passes_gates",

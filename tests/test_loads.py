@@ -54,3 +54,15 @@ def test_load_ignores_key_case_and_padding(spark, sf001):
     assert all(k == k.strip().upper() for r in keys for k in r if k is not None)
     assert full.groupBy("account_id", "connector_id", "store_key", "product_key", "end_date").count().where(
         "count > 1").count() == 0
+
+
+def test_history_keeps_one_version_per_start(spark):
+    from pyspark.sql import functions as F
+
+    from martlake.operators.incremental import scd2_history
+
+    rows = [("k", 1, "a"), ("k", 2, "b"), ("k", 2, "c"), ("k", 3, "c"), ("k", 4, None)]
+    df = spark.createDataFrame(rows, "key string, at int, name string")
+    got = scd2_history(df, ["key"], [F.col("at"), F.col("name")], ["name"], "at")
+    assert sorted(map(tuple, got.select("valid_from", "valid_to", "name", "is_current").collect())) == [
+        (1, 2, "a", False), (2, 4, "c", False), (4, None, None, True)]
