@@ -2,7 +2,8 @@
 
 Every text gets a few counts.  Per language and source, a minimum covariance
 determinant estimate describes the bulk of the transformed counts, and texts
-far from it by Mahalanobis distance are rejected.  Everything is a column
+far from it by Mahalanobis distance are rejected.  Rare sources are held against
+their whole language, rare languages against all texts.  Everything is a column
 expression or an aggregate; no group is ever gathered in one task.
 """
 
@@ -32,7 +33,7 @@ CORE_SHARE = 0.75
 #: 0.75 quantile of the squared distance of five normal variables, and the
 #: value that one in a million exceeds.
 CORE_DISTANCE, FAR_DISTANCE = 6.626, 35.888
-#: Groups with fewer texts get no estimate and reject nothing.
+#: Groups with fewer texts share the estimate of the next wider pool.
 MIN_TEXTS = 50
 C_STEPS = 4
 
@@ -96,37 +97,62 @@ def _factorised(moments: DataFrame) -> DataFrame:
     return moments.drop(*(f"c_{i}_{j}" for i in range(size) for j in range(i + 1)))
 
 
+def _with_pool(rows: DataFrame) -> DataFrame:
+    """Each row once per pool it belongs to: its group, its language, all."""
+    return rows.select("*", F.posexplode(F.array(
+        F.to_json(F.array("lang_key", "source_key")), F.to_json(F.array("lang_key")), F.lit("[]"))).alias("width", "pool"))
+
+
+def choose_pools(counted: DataFrame) -> DataFrame:
+    """``GROUP`` and the narrowest ``pool`` of ``MIN_TEXTS`` texts; all texts
+    are a pool however few they are."""
+    groups = _with_pool(counted.groupBy(*GROUP).agg(F.count("*").alias("n")))
+    sizes = groups.groupBy("pool").agg(F.sum("n").alias("size"))
+    wide_enough = (F.col("size") >= MIN_TEXTS) | (F.col("pool") == "[]")
+    return cut_lineage(groups.join(sizes, "pool").where(wide_enough)
+                       .groupBy(*GROUP).agg(F.min_by("pool", "width").alias("pool")))
+
+
 def fit_core(counted: DataFrame) -> DataFrame:
-    """Location and covariance of the core of each language and source.
+    """The estimate that each language and source is held against.
+
+    ``counted`` holds ``GROUP`` and ``FEATURES``.
+    """
+    chosen = choose_pools(counted)
+    members = join_small(_with_pool(counted.select(*GROUP, *FEATURES)), chosen.select("pool").distinct(), ["pool"], "inner")
+    return cut_lineage(chosen.join(fit_pools(cut_lineage(members.select("pool", *FEATURES))), "pool").drop("pool"))
+
+
+def fit_pools(members: DataFrame) -> DataFrame:
+    """Location and covariance of the core of each pool.
 
     Starts from medians and quartile ranges; each concentration step keeps the
-    nearest ``CORE_SHARE`` of a group and estimates again, which never raises
-    the determinant.  ``counted`` holds ``GROUP`` and ``FEATURES``.
+    nearest ``CORE_SHARE`` of a pool and estimates again, which never raises
+    the determinant.  ``members`` holds ``pool`` and ``FEATURES``.
     """
     names, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    quartiles = counted.groupBy(*GROUP).agg(
-        F.count("*").alias("n"),
+    quartiles = members.groupBy("pool").agg(
         *(F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{i}")
           for i, name in enumerate(names)))
-    core = cut_lineage(_factorised(quartiles.where(F.col("n") >= MIN_TEXTS).select(
-        *GROUP, *(F.col(f"q_{i}")[1].alias(f"mean_{i}") for i in range(len(names))),
+    core = cut_lineage(_factorised(quartiles.select(
+        "pool", *(F.col(f"q_{i}")[1].alias(f"mean_{i}") for i in range(len(names))),
         *((((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349) ** 2 + floors[i] ** 2 if i == j else F.lit(0.0))
           .alias(f"c_{i}_{j}") for i, j in pairs))))
     for _ in range(C_STEPS):
-        near = _with_distance(join_small(counted, core, GROUP, "inner")).select(*GROUP, *names, "distance")
-        limits = near.groupBy(*GROUP).agg(F.percentile_approx("distance", F.lit(CORE_SHARE)).alias("limit"))
-        kept = join_small(near, cut_lineage(limits), GROUP, "inner").where("distance <= limit")
-        moments = kept.groupBy(*GROUP).agg(
+        near = _with_distance(join_small(members, core, ["pool"], "inner")).select("pool", *names, "distance")
+        limits = near.groupBy("pool").agg(F.percentile_approx("distance", F.lit(CORE_SHARE)).alias("limit"))
+        kept = join_small(near, cut_lineage(limits), ["pool"], "inner").where("distance <= limit")
+        moments = kept.groupBy("pool").agg(
             *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)),
             *((F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
               for i, j in pairs))
         core = cut_lineage(_factorised(moments))
-    spread = _with_distance(join_small(counted, core, GROUP, "inner")).groupBy(*GROUP).agg(
+    spread = _with_distance(join_small(members, core, ["pool"], "inner")).groupBy("pool").agg(
         F.percentile_approx("distance", F.lit(CORE_SHARE)).alias("limit"))
-    # the core is narrower than the group it stands for; its 0.75 quantile says by how much
+    # the core is narrower than the pool it stands for; its 0.75 quantile says by how much
     scale = F.greatest(F.col("limit") / CORE_DISTANCE, F.lit(1.0))
-    return cut_lineage(core.join(spread.select(*GROUP, (scale * FAR_DISTANCE).alias("far")), GROUP))
+    return cut_lineage(core.join(spread.select("pool", (scale * FAR_DISTANCE).alias("far")), ["pool"]))
 
 
 def with_features(rows: DataFrame, lang: Column, source: Column) -> DataFrame:

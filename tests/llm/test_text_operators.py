@@ -55,6 +55,19 @@ def test_quality_rejects_only_texts_far_from_their_group(spark):
     assert quality.keep_good_quality(rows).count() == 200
 
 
+def test_quality_judges_rare_sources_and_small_tables(spark):
+    draw = random.Random(6)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(draw.randint(60, 300)))
+             for _ in range(120)]
+    junk = " ".join(f"{i}" + "#$%&" * 12 for i in range(200))
+    # many sources of a few texts each; one text of a language of its own
+    rows = [(i, t, "en", f"s{i % 30}", len(t), None) for i, t in enumerate(texts)]
+    rows += [(200, junk, "en", "s3", len(junk), None), (201, junk, "xx", None, len(junk), None)]
+    for part in (rows, rows[:30] + rows[-2:]):
+        judged = quality.judge_quality(spark.createDataFrame(part, DOCUMENTS))
+        assert sorted(r["doc_id"] for r in judged.where("NOT kept").collect()) == [200, 201]
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     draw = random.Random(3)
     seeds = [draw.getrandbits(64) for _ in range(60)]
