@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm.joins import join_small
+from martlake.llm.joins import MAX_BROADCAST_ROWS, join_small
 from martlake.session import cut_lineage
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -28,14 +28,18 @@ FEATURES = {
     "repeat_share": (lambda: F.try_divide("n_repeat_words", "n_words"), 0.1),
 }
 GROUP = ["lang_key", "source_key"]
-#: Share of a group's texts that the estimate rests on.
-CORE_SHARE = 0.75
-#: 0.75 quantile of the squared distance of five normal variables, and the
-#: value that one in a million exceeds.
-CORE_DISTANCE, FAR_DISTANCE = 6.626, 35.888
+#: Median squared distance of five normal variables, and the value that one in a
+#: million exceeds.
+MEDIAN_DISTANCE, FAR_DISTANCE = 4.351, 35.888
 #: Groups with fewer texts share the estimate of the next wider pool.
 MIN_TEXTS = 50
-C_STEPS = 4
+#: Shares of a pool that its core may have; the least one that holds
+#: (texts + variables + 1) / 2 texts withstands the most outliers.
+CORE_SHARES = (0.5, 0.52, 0.56, 0.6, 0.7, 0.8, 0.9, 1.0)
+#: Starts of each estimate at a random text, besides two at robust centres.
+RANDOM_STARTS = 4
+#: A smaller fall of the log determinant counts as none.
+LEAST_FALL = 1e-3
 
 
 def with_text_counts(rows: DataFrame, text: Column) -> DataFrame:
@@ -123,36 +127,69 @@ def fit_core(counted: DataFrame) -> DataFrame:
     return cut_lineage(chosen.join(fit_pools(cut_lineage(members.select("pool", *FEATURES))), "pool").drop("pool"))
 
 
+def _starts(members: DataFrame) -> DataFrame:
+    """First estimates of each pool: ``n``, ``start``, centre and spread.
+
+    The centres are the medians, the middles of the shortest halves and a few
+    random texts.  The shortest half of each variable gives its spread, which
+    outliers of up to half of the pool cannot widen.
+    """
+    names, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
+    ranks = F.array(*(F.lit(k / 20) for k in range(21)))
+    values = F.struct(*names)
+    pools = members.groupBy("pool").agg(
+        F.count("*").alias("n"), *(F.percentile_approx(name, ranks).alias(f"q_{i}") for i, name in enumerate(names)),
+        *(F.min_by(values, F.xxhash64(*names, F.lit(k))).alias(f"text_{k}") for k in range(RANDOM_STARTS)))
+    for i in range(len(names)):
+        halves = [F.struct((F.col(f"q_{i}")[k + 10] - F.col(f"q_{i}")[k]).alias("width"),
+                           ((F.col(f"q_{i}")[k + 10] + F.col(f"q_{i}")[k]) / 2).alias("middle")) for k in range(11)]
+        pools = pools.withColumn(f"half_{i}", F.array_min(F.array(*halves)))
+    centres = [F.struct(*(F.col(f"q_{i}")[10].alias(name) for i, name in enumerate(names))),
+               F.struct(*(F.col(f"half_{i}.middle").alias(name) for i, name in enumerate(names))),
+               *(F.col(f"text_{k}") for k in range(RANDOM_STARTS))]
+    return pools.select("*", F.posexplode(F.array(*centres)).alias("start", "centre")).select(
+        "pool", "n", "start", *(F.col(f"centre.{name}").alias(f"mean_{i}") for i, name in enumerate(names)),
+        *(((F.col(f"half_{i}.width") / 1.349) ** 2 + floors[i] ** 2 if i == j else F.lit(0.0)).alias(f"c_{i}_{j}")
+          for i in range(len(names)) for j in range(i + 1)))
+
+
 def fit_pools(members: DataFrame) -> DataFrame:
-    """Location and covariance of the core of each pool.
+    """Minimum covariance determinant estimate of each pool.
 
-    Starts from medians and quartile ranges; each concentration step keeps the
-    nearest ``CORE_SHARE`` of a pool and estimates again, which never raises
-    the determinant.  ``members`` holds ``pool`` and ``FEATURES``.
+    Each concentration step keeps the nearest half of a pool and estimates
+    again, which never raises the determinant.  All starts are followed until
+    no determinant falls any more; the smallest one gives the estimate.
+    ``members`` holds ``pool`` and ``FEATURES``.
     """
     names, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
     pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    quartiles = members.groupBy("pool").agg(
-        *(F.percentile_approx(name, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q_{i}")
-          for i, name in enumerate(names)))
-    core = cut_lineage(_factorised(quartiles.select(
-        "pool", *(F.col(f"q_{i}")[1].alias(f"mean_{i}") for i in range(len(names))),
-        *((((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349) ** 2 + floors[i] ** 2 if i == j else F.lit(0.0))
-          .alias(f"c_{i}_{j}") for i, j in pairs))))
-    for _ in range(C_STEPS):
-        near = _with_distance(join_small(members, core, ["pool"], "inner")).select("pool", *names, "distance")
-        limits = near.groupBy("pool").agg(F.percentile_approx("distance", F.lit(CORE_SHARE)).alias("limit"))
-        kept = join_small(near, cut_lineage(limits), ["pool"], "inner").where("distance <= limit")
-        moments = kept.groupBy("pool").agg(
+    log_det = 2 * sum((F.log(f"l_{i}_{i}") for i in range(1, len(names))), F.log("l_0_0"))
+    core = cut_lineage(_factorised(_starts(members)).withColumn("least", F.lit(float("inf"))))
+    small = F.broadcast if core.count() <= MAX_BROADCAST_ROWS else lambda rows: rows
+    needed = (F.col("n") + len(names) + 1) / 2
+    share = sum((F.when(needed > F.col("n") * s, 1).otherwise(0) for s in CORE_SHARES[1:-1]),
+                F.when(needed > F.col("n") * CORE_SHARES[0], 1).otherwise(0))
+    falling = True
+    while falling:
+        near = _with_distance(members.join(small(core), "pool")).select("pool", "start", "n", "least", *names, "distance")
+        limits = near.groupBy("pool", "start", "n").agg(
+            F.percentile_approx("distance", F.array(*map(F.lit, CORE_SHARES))).alias("limits")).select(
+            "pool", "start", F.get("limits", share).alias("limit"))
+        moments = near.join(small(limits), ["pool", "start"]).where("distance <= limit").groupBy("pool", "start").agg(
+            F.first("n").alias("n"), F.first("least").alias("last"),
             *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)),
             *((F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
               for i, j in pairs))
-        core = cut_lineage(_factorised(moments))
-    spread = _with_distance(join_small(members, core, ["pool"], "inner")).groupBy("pool").agg(
-        F.percentile_approx("distance", F.lit(CORE_SHARE)).alias("limit"))
-    # the core is narrower than the pool it stands for; its 0.75 quantile says by how much
-    scale = F.greatest(F.col("limit") / CORE_DISTANCE, F.lit(1.0))
-    return cut_lineage(core.join(spread.select("pool", (scale * FAR_DISTANCE).alias("far")), ["pool"]))
+        core = cut_lineage(_factorised(moments).withColumn("least", F.least("last", log_det)))
+        falling = not core.where(F.col("last") - F.col("least") > LEAST_FALL).isEmpty()
+        core = core.drop("last")
+    best = cut_lineage(core.groupBy("pool").agg(F.min_by(F.struct(*core.drop("pool").columns), log_det).alias("best"))
+                       .select("pool", "best.*").drop("start", "n", "least"))
+    spread = _with_distance(members.join(small(best), "pool")).groupBy("pool").agg(
+        F.percentile_approx("distance", F.lit(0.5)).alias("median"))
+    # the core is narrower than the pool it stands for; the median distance says by how much
+    scale = F.greatest(F.col("median") / MEDIAN_DISTANCE, F.lit(1.0))
+    return best.join(spread.select("pool", (scale * FAR_DISTANCE).alias("far")), "pool")
 
 
 def with_features(rows: DataFrame, lang: Column, source: Column) -> DataFrame:

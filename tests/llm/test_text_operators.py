@@ -68,6 +68,15 @@ def test_quality_judges_rare_sources_and_small_tables(spark):
         assert sorted(r["doc_id"] for r in judged.where("NOT kept").collect()) == [200, 201]
 
 
+def test_quality_rejects_copies_that_fill_a_third_of_a_group(spark):
+    draw = random.Random(7)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 7))) for _ in range(draw.randint(60, 300)))
+             for _ in range(100)]
+    texts += [" ".join(f"{i}" + "#$%&" * 12 for i in range(200))] * 50
+    rows = spark.createDataFrame([(i, t, "en", "a", len(t), None) for i, t in enumerate(texts)], DOCUMENTS)
+    assert sorted(r["doc_id"] for r in quality.judge_quality(rows).where("NOT kept").collect()) == list(range(100, 150))
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     draw = random.Random(3)
     seeds = [draw.getrandbits(64) for _ in range(60)]
