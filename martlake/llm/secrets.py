@@ -12,6 +12,7 @@ import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,7 +24,6 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
                      re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_ESCAPED = re.compile(r"(?<![^\s%\\])[^\s%\\]*+(?:(?:(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+)[^\s%\\]*)+")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 PLACEHOLDER = "[secret]"
@@ -45,12 +45,29 @@ def scan(text: str) -> Iterator[Span]:
             yield match.start(), match.end(), kind
 
 
-def _unescape(text: str) -> tuple[str, list[int]]:
-    """Decoded text and, per character and at the end, where it began."""
-    out, origin, last = [], [], 0
+class _Places:
+    """Where the characters of a layer began in the layer it was made from."""
+
+    def __init__(self):
+        self.here, self.there = [], []
+
+    def add(self, here: int, there: int) -> None:
+        """From ``here`` on, characters follow each other as from ``there`` on."""
+        self.here.append(here)
+        self.there.append(there)
+
+    def __getitem__(self, i: int) -> int:
+        k = bisect_right(self.here, i) - 1
+        return self.there[k] + i - self.here[k]
+
+
+def _unescape(text: str) -> tuple[str, _Places]:
+    """``text`` with all escapes decoded in place."""
+    out, size, places, last = [], 0, _Places(), 0
     for match in _ESCAPES.finditer(text):
+        places.add(size, last)
         out.append(text[last:match.start()])
-        origin.extend(range(last, match.start()))
+        size += len(out[-1])
         run, last = match[0], match.end()
         if run[1] == "u":
             units = bytes.fromhex(run.replace("\\u", ""))
@@ -59,13 +76,13 @@ def _unescape(text: str) -> tuple[str, list[int]]:
             raw = bytes.fromhex(run.replace("%", "").replace("\\x", ""))
             decoded, encoding, width, per = raw.decode("utf-8", "replace"), "utf-8", 3 if run[0] == "%" else 4, 1
         at = match.start()
-        for char in decoded:
-            origin.append(min(at, match.end()))
+        for i, char in enumerate(decoded, size):
+            places.add(i, min(at, match.end()))
             at += width * (1 if char == "�" else len(char.encode(encoding, "replace")) // per)
         out.append(decoded)
-    out.append(text[last:])
-    origin.extend(range(last, len(text) + 1))
-    return "".join(out), origin
+        size += len(decoded)
+    places.add(size, last)
+    return "".join([*out, text[last:]]), places
 
 
 def _inflate(raw: bytes) -> Iterator[bytes]:
@@ -98,44 +115,32 @@ def _unpack(encoded: str) -> Iterator[str]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Plain secrets, and all secrets with those found in decoded layers.
 
-    A layer is a decoded stretch with the place in ``text`` of each character;
-    what came out of base64 or compressed data stands for the whole stretch.
-    A layer whose content was seen at the same place ends a cycle.
+    A layer is a decoded text with a function from a stretch of it to that of
+    ``text`` it came from.  Escapes are decoded in place, so that a key word and
+    its value stay together; what came out of base64 or compressed data stands
+    for the whole stretch.  A layer seen before at the same place ends a cycle.
     """
     plain = sorted(scan(text), key=lambda s: (s[0], KINDS.index(s[2])))
-    found, seen, work = set(plain), set(), [(text, None)]
+    found, seen, work = set(plain), set(), [(text, lambda start, end: (start, end))]
     while work:
-        layer, origin = work.pop()
-
-        def place(start: int, end: int) -> tuple[int, int]:
-            return (start, end) if origin is None else (origin[start], max(origin[end], origin[start] + 1))
-
-        if origin is not None:
+        layer, place = work.pop()
+        if layer is not text:
             found.update((*place(start, end), kind) for start, end, kind in scan(layer))
-        for match in _ESCAPED.finditer(layer) if "%" in layer or "\\" in layer else ():
-            decoded, inner = _unescape(match[0])
-            if decoded != match[0] and (decoded, at := place(*match.span())) not in seen:
+        if ("%" in layer or "\\" in layer) and _ESCAPES.search(layer):
+            decoded, inner = _unescape(layer)
+            if (decoded, at := place(0, len(layer))) not in seen:
                 seen.add((decoded, at))
-                work.append((decoded, [place(match.start() + i, match.start() + i)[0] for i in inner[:-1]] + [at[1]]))
+                work.append((decoded, lambda start, end, place=place, inner=inner: place(
+                    inner[start], max(inner[end], inner[start] + 1))))
         for match in _BASE64.finditer(layer):
             at = place(*match.span())
             for decoded in _unpack(match[0]):
                 if (decoded, at) not in seen:
                     seen.add((decoded, at))
-                    work.append((decoded, _Whole(at, len(decoded))))
+                    work.append((decoded, lambda start, end, at=at: at))
     return plain, sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-class _Whole:
-    """Places of a layer that stands for one stretch as a whole."""
-
-    def __init__(self, at: tuple[int, int], size: int):
-        self.at, self.size = at, size
-
-    def __getitem__(self, i: int) -> int:
-        return self.at[i > 0] if i == self.size or i > 0 and self.size == 0 else self.at[0]
-
-
 def redact(text: str, spans: list[Span]) -> str:
     """``text`` with each stretch of overlapping spans replaced by a placeholder."""
     out, last = [], 0

@@ -146,6 +146,15 @@ def test_secrets_are_found_behind_encodings():
     assert secrets.find_secrets("token=short and password: long enough") == ([], [])
 
 
+def test_secrets_are_found_where_only_the_value_is_encoded():
+    value = "correcthorse1"  # made up for this test
+    for text in ('é token = "' + "".join(f"\\u{ord(c):04x}" for c in value),
+                 "é password: " + "".join(f"%{ord(c):02x}" for c in value)):
+        assert secrets.find_secrets(text + " end") == ([], [(2, len(text), "assign")])
+    inside = base64.b64encode(f"see password={value} there".encode()).decode()
+    assert secrets.redact(f"é {inside} end", secrets.find_secrets(f"é {inside} end")[1]) == "é [secret] end"
+
+
 def test_copies_follow_the_target_weights(spark):
     rows = spark.createDataFrame([(i, f"t{i}", "en", "big" if i % 4 else "small", 2, None) for i in range(8000)], DOCUMENTS)
     mixed = mixing.mix_sources(rows, {"big": 1.0, "small": 1.0})
