@@ -1,14 +1,16 @@
 """Main text of web pages by the text ratios of their tag paths.
 
 Blocks of text are gathered per path from the root to the element that holds
-them.  Paths with much text and punctuation per block are content; the measure
-is smoothed over neighbouring paths, so short headings inside an article stay.
+them.  Paths with much text and punctuation per block, smoothed over neighbouring
+paths, tell which element contains the content.  All text in that element stays,
+short list items, table cells and captions too, except for boilerplate.
 """
 
 from __future__ import annotations
 
 import re
 from html import unescape
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +27,27 @@ _BOILERPLATE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumb
                                r"newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*)(?:$|[\s_-])", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?]")
-#: Paths below this share of the page's mean measure are no content.
+#: Paths below this share of the page's mean measure do not tell where the content is.
 THRESHOLD = 0.2
 
+#: Number and tag of each element around a block, outermost first.
+Outer = tuple[tuple[int, str], ...]
+Block = tuple[Outer, bool, str]
 
-def text_blocks_of(html: str) -> list[tuple[str, bool, str]]:
-    """``(path, boilerplate?, text)`` of each block in page order.
+
+def text_blocks_of(html: str) -> list[Block]:
+    """``(elements around it, boilerplate?, text)`` of each block in page order.
 
     A paragraph or list item that is not closed ends where the next one begins.
     """
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, bool, int]] = []
     blocks, parts, last = [], [], 0
 
     def flush():
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text:
-            outer = [tag for tag, _ in stack if tag not in _INLINE]
-            blocks.append(("/".join(outer), any(bad for _, bad in stack), text))
+            blocks.append((tuple((at, tag) for tag, _, at in stack), any(bad for _, bad, _ in stack), text))
 
     while match := _TOKEN.search(html, last):
         parts.append(html[last:match.start()])
@@ -55,7 +60,7 @@ def text_blocks_of(html: str) -> list[tuple[str, bool, str]]:
             continue
         flush()
         if closing:
-            open_ = [t for t, _ in stack]
+            open_ = [t for t, _, _ in stack]
             if tag in open_:
                 del stack[len(open_) - 1 - open_[::-1].index(tag):]
         elif tag in _RAW:
@@ -66,29 +71,42 @@ def text_blocks_of(html: str) -> list[tuple[str, bool, str]]:
                     stack and stack[-1][0] == "p"):
                 stack.pop()
             names = " ".join("".join(found) for found in _NAMES.findall(match[3]))
-            within = any(t == "article" for t, _ in stack)
+            within = any(t == "article" for t, _, _ in stack)
             stack.append((tag, tag in _BOILERPLATE and not (tag == "header" and within)
-                          or bool(_BOILERPLATE_NAME.search(names))))
+                          or bool(_BOILERPLATE_NAME.search(names)), last))
     parts.append(html[last:])
     flush()
     return blocks
 
 
+def _rich(blocks: list[Block]) -> list[Block]:
+    """The blocks whose paths have much text and punctuation per block."""
+    paths = ["/".join(tag for _, tag in outer) for outer, _, _ in blocks]
+    number = {path: i for i, path in enumerate(dict.fromkeys(paths))}
+    sums = np.zeros((3, len(number)))
+    for path, (_, _, text) in zip(paths, blocks):
+        sums[:, number[path]] += 1, len(text), len(_PUNCTUATION.findall(text))
+    fused = sums[1] / sums[0] * (1 + sums[2] / sums[0])
+    smooth = np.convolve(np.pad(fused, 1, mode="edge"), np.array([0.25, 0.5, 0.25]), "valid")
+    rich = smooth >= THRESHOLD * smooth.mean()
+    return [block for path, block in zip(paths, blocks) if rich[number[path]]]
+
+
+def _container(blocks: list[Block]) -> Outer:
+    """The innermost element around all ``blocks``, or the article it is part of."""
+    around = [outer[:-1] for outer, _, _ in blocks]
+    shared = tuple(level[0] for level in takewhile(lambda level: len(set(level)) == 1, zip(*around)))
+    whole = next((i for i, (_, tag) in enumerate(shared) if tag in ("article", "main")), len(shared))
+    return shared[:whole + 1]
+
+
 def main_text(html: str | None) -> str:
     """Content blocks joined by blank lines; NULL gives an empty text."""
-    blocks = [(path, text) for path, bad, text in text_blocks_of(html or "") if not bad]
+    blocks = [block for block in text_blocks_of(html or "") if not block[1]]
     if not blocks:
         return ""
-    paths = list(dict.fromkeys(path for path, _ in blocks))
-    number = {path: i for i, path in enumerate(paths)}
-    sums = np.zeros((3, len(paths)))
-    for path, text in blocks:
-        sums[:, number[path]] += 1, len(text), len(_PUNCTUATION.findall(text))
-    fused = sums[1] / sums[0] * (1 + sums[2] / sums[0])
-    weights = np.array([0.25, 0.5, 0.25])
-    smooth = np.convolve(np.pad(fused, 1, mode="edge"), weights, "valid")
-    content = smooth >= THRESHOLD * smooth.mean()
-    return "\n\n".join(text for path, text in blocks if content[number[path]])
+    container = _container(_rich(blocks))
+    return "\n\n".join(text for outer, _, text in blocks if outer[:len(container)] == container)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -198,6 +198,14 @@ def test_main_text_leaves_out_boilerplate():
     assert extraction.main_text(None) == extraction.main_text("") == ""
 
 
+def test_main_text_keeps_short_blocks_of_the_article():
+    long, short = "A sentence, of some words. " * 22, "Forty characters, more or less, in here."
+    html = (f"<body><div>Log in</div><div><h1>Title</h1><p>{long}</p><p>{long}</p><h2>List</h2><ul><li>{short}</li><li>b</li>"
+            "</ul><table><caption>Sizes</caption><tr><td>1</td><td>2</td></tr></table></div><div>Legal</div></body>")
+    assert extraction.main_text(html).split("\n\n") == [
+        "Title", long.strip(), long.strip(), "List", short, "b", "Sizes", "1", "2"]
+
+
 def test_language_and_toxicity_learn_from_few_texts(spark):
     english = [(i, f"the cat and the dog {i}", "en") for i in range(30)]
     german = [(i, f"der Hund und die Katze {i}", "de") for i in range(30, 60)]
