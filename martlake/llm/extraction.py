@@ -9,6 +9,7 @@ short list items, table cells and captions too, except for boilerplate.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from itertools import takewhile
 
@@ -25,6 +26,8 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "em", "font", "
 _BOILERPLATE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
 _BOILERPLATE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|"
                                r"newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*)(?:$|[\s_-])", re.I)
+#: Elements whose names tell of the page or of a topic, not of their own role.
+_UNNAMED = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?]")
 #: Paths below this share of the page's mean measure do not tell where the content is.
@@ -32,22 +35,23 @@ THRESHOLD = 0.2
 
 #: Number and tag of each element around a block, outermost first.
 Outer = tuple[tuple[int, str], ...]
-Block = tuple[Outer, bool, str]
+Block = tuple[Outer, set[int], str]
 
 
 def text_blocks_of(html: str) -> list[Block]:
-    """``(elements around it, boilerplate?, text)`` of each block in page order.
+    """``(elements around it, those named like boilerplate, text)`` of each
+    block in page order, without what is boilerplate by its tag.
 
     A paragraph or list item that is not closed ends where the next one begins.
     """
-    stack: list[tuple[str, bool, int]] = []
+    stack: list[tuple[str, bool, bool, int]] = []
     blocks, parts, last = [], [], 0
 
     def flush():
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
-        if text:
-            blocks.append((tuple((at, tag) for tag, _, at in stack), any(bad for _, bad, _ in stack), text))
+        if text and not any(bad for _, bad, _, _ in stack):
+            blocks.append((tuple((at, tag) for tag, _, _, at in stack), {at for _, _, named, at in stack if named}, text))
 
     while match := _TOKEN.search(html, last):
         parts.append(html[last:match.start()])
@@ -60,7 +64,7 @@ def text_blocks_of(html: str) -> list[Block]:
             continue
         flush()
         if closing:
-            open_ = [t for t, _, _ in stack]
+            open_ = [t for t, *_ in stack]
             if tag in open_:
                 del stack[len(open_) - 1 - open_[::-1].index(tag):]
         elif tag in _RAW:
@@ -71,9 +75,9 @@ def text_blocks_of(html: str) -> list[Block]:
                     stack and stack[-1][0] == "p"):
                 stack.pop()
             names = " ".join("".join(found) for found in _NAMES.findall(match[3]))
-            within = any(t == "article" for t, _, _ in stack)
-            stack.append((tag, tag in _BOILERPLATE and not (tag == "header" and within)
-                          or bool(_BOILERPLATE_NAME.search(names)), last))
+            within = any(t == "article" for t, *_ in stack)
+            stack.append((tag, tag in _BOILERPLATE and not (tag == "header" and within),
+                          tag not in _UNNAMED and bool(_BOILERPLATE_NAME.search(names)), last))
     parts.append(html[last:])
     flush()
     return blocks
@@ -101,8 +105,17 @@ def _container(blocks: list[Block]) -> Outer:
 
 
 def main_text(html: str | None) -> str:
-    """Content blocks joined by blank lines; NULL gives an empty text."""
-    blocks = [block for block in text_blocks_of(html or "") if not block[1]]
+    """Content blocks joined by blank lines; NULL gives an empty text.
+
+    An element named like boilerplate is none if it holds most of the rich text.
+    """
+    blocks = text_blocks_of(html or "")
+    if any(named for _, named, _ in blocks):
+        held, total = Counter(), 0
+        for _, named, text in _rich(blocks):
+            held.update(dict.fromkeys(named, len(text)))
+            total += len(text)
+        blocks = [block for block in blocks if all(2 * held[at] > total for at in block[1])]
     if not blocks:
         return ""
     container = _container(_rich(blocks))

@@ -206,6 +206,14 @@ def test_main_text_keeps_short_blocks_of_the_article():
         "Title", long.strip(), long.strip(), "List", short, "b", "Sizes", "1", "2"]
 
 
+def test_main_text_is_not_lost_by_the_name_of_what_holds_it():
+    text = "A sentence, of some words. " * 9
+    article = f"<h2 id='related-work'>Related work</h2><p>{text}</p><div class='share'>Share this</div>"
+    for html in (f"<body class='has-sidebar'>{article}</body>", f"<article class='post comments-open'>{article}</article>",
+                 f"<body><div class='with sidebar'><div>{article}</div><div id='sidebar'>More</div></div></body>"):
+        assert extraction.main_text(html) == f"Related work\n\n{text.strip()}"
+
+
 def test_language_and_toxicity_learn_from_few_texts(spark):
     english = [(i, f"the cat and the dog {i}", "en") for i in range(30)]
     german = [(i, f"der Hund und die Katze {i}", "de") for i in range(30, 60)]
