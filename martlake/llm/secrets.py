@@ -8,7 +8,6 @@ again, and what it holds is mapped back to the characters it came from.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -25,7 +24,13 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: A run of base64 and the lines that go on with it, each alone on its line.
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+(?:[\x20\t]*\r?\n[\x20\t]*[A-Za-z0-9+/_-]++(?=={0,2}[\"'`<),;]*[\x20\t]*(?:\r?\n|\Z)))*={0,2}")
+_LINE = re.compile(r"[^\s]+")
+#: The first characters of gzip and zlib data in base64.
+_PACKED = re.compile(r"H4sI|e[A-P]")
+#: Readable stretches that can hold a secret or a further layer.
+_READABLE = re.compile(rb"(?:[\t\r\n\x20-\x7e]|[\xc2-\xf4][\x80-\xbf]{1,3}){14,}+")
 PLACEHOLDER = "[secret]"
 #: Largest size that one compressed stretch is unpacked to; the rest of it is
 #: unpacked and scanned piece by piece.
@@ -98,18 +103,40 @@ def _inflate(raw: bytes) -> Iterator[bytes]:
         return
 
 
-def _unpack(encoded: str) -> Iterator[str]:
-    """Readable texts within a base64 stretch, compressed or not."""
-    plain = encoded.rstrip("=").replace("-", "+").replace("_", "/")
-    try:
-        raw = base64.b64decode(plain[:len(plain) - (len(plain) % 4 == 1)] + "=" * (-len(plain) % 4 % 3))
-    except binascii.Error:
-        return
-    packed = raw[:2] == b"\x1f\x8b" or (raw[:1] == b"\x78" and int.from_bytes(raw[:2]) % 31 == 0)
-    for piece in _inflate(raw) if packed else (raw,):
-        text = piece.decode("utf-8", "ignore" if packed else "replace")
-        if packed or all(c.isprintable() and c != "�" or c in "\t\r\n" for c in text):
-            yield text
+def _unpack(encoded: str) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, text)`` of readable texts within base64, compressed or not.
+
+    Lines are joined.  Data begins with the stretch or a line, or after a
+    character that also separates the parts of a path; four ways to align the
+    decoder cover every such start.
+    """
+    joined, places, starts = [], _Places(), set()
+    size = 0
+    for line in _LINE.finditer(encoded):
+        places.add(size, line.start())
+        starts.add(size)
+        joined.append(line[0])
+        size += len(line[0])
+    letters = "".join(joined).rstrip("=").replace("-", "+").replace("_", "/")
+
+    def begins(at: int) -> bool:
+        return at in starts or letters[at - 1] in "+/"
+
+    packed = [match.start() for match in _PACKED.finditer(letters) if begins(match.start())]
+    for shift in range(min(4, len(letters))):
+        plain = letters[shift:len(letters) - ((len(letters) - shift) % 4 == 1)]
+        raw = binascii.a2b_base64(plain + "=" * (-len(plain) % 4))
+        for at in packed:
+            first = (at - shift) // 4 * 3
+            if at % 4 == shift and (raw[first:first + 2] == b"\x1f\x8b" or int.from_bytes(raw[first:first + 2]) % 31 == 0):
+                for piece in _inflate(raw[first:]):
+                    yield places[at], len(encoded), piece.decode("utf-8", "ignore")
+        for match in _READABLE.finditer(raw):
+            low, high = shift + -(-match.start() // 3) * 4, shift + -(-match.end() // 3) * 4
+            start = next((at for at in range(low, min(high, len(letters)), 4) if begins(at)), None)
+            if start is not None:
+                end = len(encoded) if match.end() == len(raw) else places[min(high, len(letters)) - 1] + 1
+                yield places[start], end, raw[(start - shift) // 4 * 3:match.end()].decode("utf-8", "ignore")
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -133,8 +160,8 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
                 work.append((decoded, lambda start, end, place=place, inner=inner: place(
                     inner[start], max(inner[end], inner[start] + 1))))
         for match in _BASE64.finditer(layer):
-            at = place(*match.span())
-            for decoded in _unpack(match[0]):
+            for start, end, decoded in _unpack(match[0]):
+                at = place(match.start() + start, match.start() + end)
                 if (decoded, at) not in seen:
                     seen.add((decoded, at))
                     work.append((decoded, lambda start, end, at=at: at))

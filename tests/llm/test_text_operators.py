@@ -155,6 +155,19 @@ def test_secrets_are_found_where_only_the_value_is_encoded():
     assert secrets.redact(f"é {inside} end", secrets.find_secrets(f"é {inside} end")[1]) == "é [secret] end"
 
 
+def test_secrets_are_found_in_wrapped_and_embedded_base64():
+    secret = "password=correcthorse1"  # made up for this test
+    noise = "".join(random.Random(8).choices("abcdefghijklmnop ", k=300))
+    packed = base64.encodebytes(gzip.compress(f"{noise} {secret}".encode())).decode().strip()
+    for hidden in (packed, base64.encodebytes(f"{'x' * 45} {secret} {'y' * 40}".encode()).decode().strip()):
+        assert "\n" in hidden
+        text = f"é\n{hidden}\nThe end"
+        assert secrets.redact(text, secrets.find_secrets(text)[1]) == "é\n[secret]\nThe end"
+    for path in ("x.org/cb/", "x.org/a_", "x.org/abc-"):
+        text = f"see {path}{base64.b64encode(secret.encode()).decode()} end"
+        assert secrets.redact(text, secrets.find_secrets(text)[1]) == f"see {path}[secret] end"
+
+
 def test_copies_follow_the_target_weights(spark):
     rows = spark.createDataFrame([(i, f"t{i}", "en", "big" if i % 4 else "small", 2, None) for i in range(8000)], DOCUMENTS)
     mixed = mixing.mix_sources(rows, {"big": 1.0, "small": 1.0})
