@@ -70,8 +70,8 @@ def summary(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return n.unionByName(e).unionByName(d).select("kind", "type", "count")
 
 
-REF = r"ref\(\s*['\"]([^'\"]+)['\"]\s*\)"
-SOURCE = r"source\(\s*['\"]([^'\"]+)['\"]\s*,\s*['\"]([^'\"]+)['\"]\s*\)"
+REF = r"(?i)\bref\(\s*['\"]([^'\"]+)['\"]\s*\)"
+SOURCE = r"(?i)\bsource\(\s*['\"]([^'\"]+)['\"]\s*,\s*['\"]([^'\"]+)['\"]\s*\)"
 
 
 def extract_dependencies(models: DataFrame, name: str = "model", sql: str = "sql_text") -> DataFrame:

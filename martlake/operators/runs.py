@@ -34,16 +34,17 @@ def run_health(runs: DataFrame, as_of: dt.datetime, by: str = "pipeline") -> Dat
 
 
 def user_activity_summary(users: DataFrame, sessions: DataFrame, runs: DataFrame, user: str = "user_id") -> DataFrame:
-    """Per user: distinct sessions, total minutes, distinct items and latest
-    session time, and the number and latest time of runs.  Each side is
+    """Per user: distinct sessions, total minutes and latest session time, and
+    the number, distinct items and latest time of runs.  Each side is
     aggregated on its own before the two left joins, so no user's sessions
     are multiplied by their runs, and users without activity are kept.
-    ``sessions`` has (user, session_id, started_at, minutes, item);
-    ``runs`` has (user, run_id, run_at)."""
+    ``sessions`` has (user, session_id, started_at, minutes);
+    ``runs`` has (user, run_id, run_at, item)."""
     s = sessions.groupBy(user).agg(
         F.countDistinct("session_id").alias("sessions"), F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("minutes"),
-        F.countDistinct("item").alias("distinct_items"), F.max("started_at").alias("last_session_at"))
-    r = runs.groupBy(user).agg(F.countDistinct("run_id").alias("runs"), F.max("run_at").alias("last_run_at"))
+        F.max("started_at").alias("last_session_at"))
+    r = runs.groupBy(user).agg(F.countDistinct("run_id").alias("runs"), F.countDistinct("item").alias("distinct_items"),
+                               F.max("run_at").alias("last_run_at"))
     out = users.select(user).distinct().join(s, user, "left").join(r, user, "left")
     return out.select(user, F.coalesce("sessions", F.lit(0)).alias("sessions"),
                       F.coalesce("minutes", F.lit(0.0)).alias("minutes"),
