@@ -30,6 +30,10 @@ SHORTEST_GRAM = 2
 LIST_SHARE = 4096
 #: Words of one list that are compared with each other in one go.
 BLOCK_WORDS = 8192
+#: Pairs of such words that are looked at together.
+CELLS_AT_ONCE = 1 << 20
+#: Characters compared from either end before two words are compared in full.
+SEEN = 24
 #: Distinct words that a task counts before it passes the counts on.
 COUNTED_AT_ONCE = 1 << 19
 _RUN = re.compile("[a-zÀ-ÿ]+")
@@ -102,6 +106,15 @@ def decompose(word: str, grams: dict[str, int], longest: int) -> tuple[list[str]
     return [marked[start:ends[start]] for start in kept], most
 
 
+def _halves(word: str) -> tuple[int, int]:
+    """Hashes of the first and of the last half of ``word``, in the upper bits, and
+    of the halves that a word one shorter would have, in the lower."""
+    longer, shorter = len(word) // 2, (len(word) - 1) // 2
+    head, tail = (crc32(a.encode()) >> 1 << 32 | crc32(b.encode()) >> 1 for a, b in (
+        (word[:longer], word[:shorter]), (word[len(word) - longer:], word[len(word) - shorter:])))
+    return head, tail
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     """Whether one inserted, deleted or replaced character turns ``a`` into ``b``."""
     if len(a) > len(b):
@@ -132,50 +145,86 @@ def _listed(words: DataFrame, grams: dict[str, int], longest: int, block_words:
                 for rank, _ in order:
                     mark |= 1 << (rank * 0x9E3779B1 >> 7) % 64
                 rare = dict(order[:affected + 1])
-                packed = np.array(list(rare), "<i4").tobytes()
+                letters = sum(1 << i for i in {ord(c) % 63 for c in word})
                 for rank, count in rare.items():
                     blocks = -(-count // block_words)
                     own = crc32(word.encode()) % blocks
                     for other in range(blocks):
                         low, high = min(own, other), max(own, other)
-                        out.append((rank << 32 | low << 16 | high, word, n, own, affected, mark - (mark >> 63 << 64), packed))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 7, types)], names)
+                        out.append((rank << 32 | low << 16 | high, word, n, own, affected, mark - (mark >> 63 << 64),
+                                    letters, *_halves(word), list(rare)))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 10, types)], names)
 
-    types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    names = ["place", "word", "n", "block", "affected", "mark", "rare"]
+    types = [pa.int64(), pa.string(), *[pa.int64()] * 7, pa.list_(pa.int64())]
+    names = ["place", "word", "n", "block", "affected", "mark", "letters", "head", "tail", "rare"]
     return words.select("word", "n").mapInArrow(
-        place, "place long, word string, n long, block long, affected long, mark long, rare binary")
+        place, "place long, word string, n long, block long, affected long, mark long, letters long, "
+               "head long, tail long, rare array<long>")
+
+
+def _ends(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The last byte of each of the first and, backwards, of the last ``SEEN``
+    characters of all words."""
+    return tuple(np.array(side, f"<U{SEEN}").view("<u4").reshape(-1, SEEN).astype(np.uint8)
+                 for side in ([w[:SEEN] for w in words], [w[:-SEEN - 1:-1] for w in words]))
+
+
+def _same_length(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many leading entries of each row of ``a`` equal those of ``b``."""
+    differ = a != b
+    return np.where(differ.any(axis=1), differ.argmax(axis=1), SEEN)
+
+
+def _list_pairs(first: int, last: int, sizes, affected, mark, letters, halves, ends):
+    """Pairs within one list that may be one edit apart: no close pair is missing."""
+    step = max(1, CELLS_AT_ONCE // (last - first))
+    for low in range(first, last, step):
+        high = min(low + step, last)
+        # one edit leaves the first or the last half of the shorter word alone
+        same = np.zeros((high - low, last - first), bool)
+        for own, shorter in halves:
+            same |= own[low:high, None] == own[first:last]
+            same |= own[low:high, None] == shorter[first:last]
+        a, b = np.nonzero(same)
+        a, b = a + low, b + first
+        more = sizes[b] - sizes[a]
+        # it changes two letters at most, and only so many grams
+        near = ((more == 1) | (more == 0) & (a < b)) & (np.bitwise_count(letters[a] ^ letters[b]) <= 2) & (
+            np.bitwise_count(mark[a] & ~mark[b]) <= affected[a]) & (np.bitwise_count(mark[b] & ~mark[a]) <= affected[b])
+        a, b = a[near], b[near]
+        head, tail = (_same_length(side[a], side[b]) for side in ends)
+        near = (head + tail >= sizes[b] - 1) | (head == SEEN) | (tail == SEEN)
+        yield a[near], b[near]
 
 
 def _merge_lists(table: pa.Table) -> pa.RecordBatch:
     """Both directions of each close pair of words in whole lists."""
-    place, block, affected, mark = (table[c].to_numpy() for c in ("place", "block", "affected", "mark"))
-    mark = mark.view(np.uint64)
-    words, n, rare = (table[c].to_pylist() for c in ("word", "n", "rare"))
+    place, block, affected, mark, letters, head, tail = (
+        table[c].to_numpy() for c in ("place", "block", "affected", "mark", "letters", "head", "tail"))
+    words, n = table["word"].to_pylist(), table["n"].to_numpy()
     sizes = np.array([len(w) for w in words])
-    left, right, live, shift = [], [], np.arange(len(place)), 1
-    while True:
-        live = live[live + shift < len(place)]
-        live = live[place[live] == place[live + shift]]
-        if not len(live):
-            break
-        a, b = live, live + shift
-        # grams of one word that the other lacks are at most those an edit affects
-        near = ((np.bitwise_count(mark[a] & ~mark[b]) <= affected[a]) & (np.bitwise_count(mark[b] & ~mark[a]) <= affected[b])
-                & (np.abs(sizes[a] - sizes[b]) <= 1))
-        left.append(a[near])
-        right.append(b[near])
-        shift += 1
-    pairs = []
-    for a, b in zip(*(np.concatenate([np.zeros(0, np.int64), *side]).tolist() for side in (left, right))):
-        low, high = place[a] >> 16 & 0xFFFF, place[a] & 0xFFFF
-        if (block[a] == block[b]) == (low == high) and one_edit_apart(words[a], words[b]):
-            # the rarest gram in both prefixes reports the pair, so it comes once
-            common = set(np.frombuffer(rare[a], "<i4").tolist()).intersection(np.frombuffer(rare[b], "<i4").tolist())
-            if min(common) == place[a] >> 32:
-                pairs += [(words[a], words[b], n[b]), (words[b], words[a], n[a])]
-    columns = zip(*pairs) if pairs else [()] * 3
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))],
+    # own half, and half as a word one shorter would have it, from either end
+    halves = [((side >> 32).astype(np.uint32), side.astype(np.uint32)) for side in (head, tail)]
+    edges = np.flatnonzero(np.diff(place, prepend=-1, append=-1)).tolist()
+    ends = _ends(words)
+    found = [pair for first, last in zip(edges, edges[1:])
+             for pair in _list_pairs(first, last, sizes, affected, mark.view(np.uint64), letters, halves, ends)]
+    a, b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*found) if found else ((), ())))
+    # the rarest gram that both words are listed under reports the pair, so it comes once
+    rare = table["rare"].combine_chunks()
+    counts = np.diff(rare.offsets.to_numpy())
+    listed = np.full((len(words), max(counts, default=1)), -1)
+    listed[np.arange(listed.shape[1]) < counts[:, None]] = rare.values.to_numpy()[rare.offsets[0].as_py():][:counts.sum()]
+    common = np.full(len(a), np.iinfo(np.int64).max)
+    for i, j in np.ndindex(listed.shape[1], listed.shape[1]):
+        left, right = listed[a, i], listed[b, j]
+        common = np.where((left == right) & (left >= 0), np.minimum(common, left), common)
+    own_block = (place[a] >> 16 & 0xFFFF) == (place[a] & 0xFFFF)
+    once = (common == place[a] >> 32) & ((block[a] == block[b]) == own_block)
+    pairs = [(i, j) for i, j in zip(a[once].tolist(), b[once].tolist()) if one_edit_apart(words[i], words[j])]
+    order = [i for i, _ in pairs] + [j for _, j in pairs], [j for _, j in pairs] + [i for i, _ in pairs]
+    word, near = (table["word"].combine_chunks().take(pa.array(side, pa.int64())) for side in order)
+    return pa.RecordBatch.from_arrays([word, near, pa.array(n[order[1]] if pairs else [], pa.int64())],
                                       ["word", "near", "near_n"])
 
 
