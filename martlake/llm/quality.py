@@ -9,7 +9,7 @@ expression or an aggregate; no group is ever gathered in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.llm.joins import MAX_BROADCAST_ROWS, join_small
@@ -33,11 +33,12 @@ GROUP = ["lang_key", "source_key"]
 MEDIAN_DISTANCE, FAR_DISTANCE = 4.351, 35.888
 #: Groups with fewer texts share the estimate of the next wider pool.
 MIN_TEXTS = 50
-#: Shares of a pool that its core may have; the least one that holds
-#: (texts + variables + 1) / 2 texts withstands the most outliers.
-CORE_SHARES = (0.5, 0.52, 0.56, 0.6, 0.7, 0.8, 0.9, 1.0)
 #: Starts of each estimate at a random text, besides two at robust centres.
 RANDOM_STARTS = 4
+#: Steps for which all starts are followed, and the best ones followed further.
+FIRST_STEPS, KEPT_STARTS = 2, 2
+#: Layers of texts about an estimate for each doubling of the squared distance.
+LAYERS = 64
 #: A smaller fall of the log determinant counts as none.
 LEAST_FALL = 1e-3
 
@@ -153,36 +154,54 @@ def _starts(members: DataFrame) -> DataFrame:
           for i in range(len(names)) for j in range(i + 1)))
 
 
+def _step(members: DataFrame, core: DataFrame) -> DataFrame:
+    """Estimate each pool and start again from its half nearest to the last one.
+
+    Texts are summed up in thin layers about the last estimate, so that one
+    aggregate serves both to find the half and to describe it.  The layer in
+    which the half is reached counts in full.
+    """
+    names, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
+    sums = {"m": F.lit(1), **{f"s_{i}": F.col(name) for i, name in enumerate(names)},
+            **{f"p_{i}_{j}": F.col(names[i]) * F.col(names[j]) for i in range(len(names)) for j in range(i + 1)}}
+    start = ["pool", "start", "n", "least"]
+    layers = _with_distance(members.join(core, "pool")).groupBy(
+        *start, F.floor(F.log2(F.greatest("distance", F.lit(1e-6))) * LAYERS).alias("layer")).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()))
+    inner = Window.partitionBy("pool", "start").orderBy("layer").rowsBetween(Window.unboundedPreceding, -1)
+    half = layers.withColumn("inside", F.coalesce(F.sum("m").over(inner), F.lit(0))).where(
+        F.col("inside") < (F.col("n") + len(names) + 1) / 2).groupBy(*start).agg(*(F.sum(c).alias(c) for c in sums))
+    means = half.select(*start, "m", *(c for c in sums if c[0] == "p"),
+                        *((F.col(f"s_{i}") / F.col("m")).alias(f"mean_{i}") for i in range(len(names))))
+    return _factorised(means.select(
+        *start, *(f"mean_{i}" for i in range(len(names))),
+        *((F.col(f"p_{i}_{j}") / F.col("m") - F.col(f"mean_{i}") * F.col(f"mean_{j}")
+           + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1))))
+
+
 def fit_pools(members: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimate of each pool.
 
     Each concentration step keeps the nearest half of a pool and estimates
-    again, which never raises the determinant.  All starts are followed until
-    no determinant falls any more; the smallest one gives the estimate.
-    ``members`` holds ``pool`` and ``FEATURES``.
+    again, which does not raise the determinant.  All starts are followed for
+    ``FIRST_STEPS``, the best ``KEPT_STARTS`` until no determinant falls any
+    more; the smallest one gives the estimate.  ``members`` holds ``pool`` and
+    ``FEATURES``.
     """
-    names, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
-    pairs = [(i, j) for i in range(len(names)) for j in range(i + 1)]
-    log_det = 2 * sum((F.log(f"l_{i}_{i}") for i in range(1, len(names))), F.log("l_0_0"))
+    log_det = 2 * sum((F.log(f"l_{i}_{i}") for i in range(1, len(FEATURES))), F.log("l_0_0"))
     core = cut_lineage(_factorised(_starts(members)).withColumn("least", F.lit(float("inf"))))
     small = F.broadcast if core.count() <= MAX_BROADCAST_ROWS else lambda rows: rows
-    needed = (F.col("n") + len(names) + 1) / 2
-    share = sum((F.when(needed > F.col("n") * s, 1).otherwise(0) for s in CORE_SHARES[1:-1]),
-                F.when(needed > F.col("n") * CORE_SHARES[0], 1).otherwise(0))
-    falling = True
-    while falling:
-        near = _with_distance(members.join(small(core), "pool")).select("pool", "start", "n", "least", *names, "distance")
-        limits = near.groupBy("pool", "start", "n").agg(
-            F.percentile_approx("distance", F.array(*map(F.lit, CORE_SHARES))).alias("limits")).select(
-            "pool", "start", F.get("limits", share).alias("limit"))
-        moments = near.join(small(limits), ["pool", "start"]).where("distance <= limit").groupBy("pool", "start").agg(
-            F.first("n").alias("n"), F.first("least").alias("last"),
-            *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(names)),
-            *((F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
-              for i, j in pairs))
-        core = cut_lineage(_factorised(moments).withColumn("least", F.least("last", log_det)))
-        falling = not core.where(F.col("last") - F.col("least") > LEAST_FALL).isEmpty()
-        core = core.drop("last")
+    steps, fall = 0, 1.0
+    while fall > LEAST_FALL:
+        core = _step(members, small(core)).withColumn("fall", F.col("least") - log_det).withColumn(
+            "least", F.least("least", log_det))
+        steps += 1
+        if steps == FIRST_STEPS:
+            place = F.row_number().over(Window.partitionBy("pool").orderBy("least", "start"))
+            core = core.withColumn("place", place).where(F.col("place") <= KEPT_STARTS).drop("place")
+        core = cut_lineage(core)
+        fall = core.agg(F.max("fall")).first()[0] or 0.0
+        core = core.drop("fall")
     best = cut_lineage(core.groupBy("pool").agg(F.min_by(F.struct(*core.drop("pool").columns), log_det).alias("best"))
                        .select("pool", "best.*").drop("start", "n", "least"))
     spread = _with_distance(members.join(small(best), "pool")).groupBy("pool").agg(
