@@ -142,29 +142,37 @@ def _unpack(encoded: str) -> Iterator[tuple[int, int, str]]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Plain secrets, and all secrets with those found in decoded layers.
 
-    A layer is a decoded text with a function from a stretch of it to that of
-    ``text`` it came from.  Escapes are decoded in place, so that a key word and
-    its value stay together; what came out of base64 or compressed data stands
-    for the whole stretch.  A layer seen before at the same place ends a cycle.
+    Each layer is kept with the way back to ``text``: the maps of the escapes
+    decoded on the way to it, innermost first, or, for what came out of base64
+    or compressed data, the whole stretch it stands for.  Escapes are decoded in
+    place, so that a key word and its value stay together.  A layer seen before
+    at the same place ends a cycle.
     """
+    def place(way: tuple | None, whole: tuple[int, int] | None, start: int, end: int) -> tuple[int, int]:
+        if whole:
+            return whole
+        while way:
+            inner, way = way
+            start, end = inner[start], max(inner[end], inner[start] + 1)
+        return start, end
+
     plain = sorted(scan(text), key=lambda s: (s[0], KINDS.index(s[2])))
-    found, seen, work = set(plain), set(), [(text, lambda start, end: (start, end))]
+    found, seen, work = set(plain), set(), [(text, None, None)]
     while work:
-        layer, place = work.pop()
+        layer, way, whole = work.pop()
         if layer is not text:
-            found.update((*place(start, end), kind) for start, end, kind in scan(layer))
+            found.update((*place(way, whole, start, end), kind) for start, end, kind in scan(layer))
         if ("%" in layer or "\\" in layer) and _ESCAPES.search(layer):
             decoded, inner = _unescape(layer)
-            if (decoded, at := place(0, len(layer))) not in seen:
+            if (decoded, at := place(way, whole, 0, len(layer))) not in seen:
                 seen.add((decoded, at))
-                work.append((decoded, lambda start, end, place=place, inner=inner: place(
-                    inner[start], max(inner[end], inner[start] + 1))))
+                work.append((decoded, (inner, way), whole))
         for match in _BASE64.finditer(layer):
             for start, end, decoded in _unpack(match[0]):
-                at = place(match.start() + start, match.start() + end)
+                at = place(way, whole, match.start() + start, match.start() + end)
                 if (decoded, at) not in seen:
                     seen.add((decoded, at))
-                    work.append((decoded, lambda start, end, at=at: at))
+                    work.append((decoded, None, at))
     return plain, sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
