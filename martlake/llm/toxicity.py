@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.llm.text_blocks import WordHashes, text_blocks
+from martlake.session import cut_lineage
 
 FEATURE_BITS = 20
 HASHED = 1 << FEATURE_BITS
@@ -87,9 +88,9 @@ def _distinct(texts: list[str | None], chosen: np.ndarray | None = None) -> tupl
 
 
 def _thinned(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` rows, chosen by a hash of the text; all if there are fewer."""
+    """About ``most`` rows, chosen by a hash of their values; all if there are fewer."""
     share = most / max(most, rows.count())
-    return rows.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) <= share * (1 << 30))
+    return rows.where(F.pmod(F.xxhash64(*rows.columns, F.lit(7)), F.lit(1 << 30)) <= share * (1 << 30))
 
 
 def _telling_features(sample: DataFrame, settings: Settings) -> np.ndarray:
@@ -120,11 +121,14 @@ def fit_toxicity(toxic: DataFrame, unlabelled: DataFrame, class_prior: float,
                  settings: Settings = Settings()) -> ToxicityModel:
     """Fit on the column ``text`` of confirmed ``toxic`` and ``unlabelled`` rows.
 
-    Without any toxic row, the model gives every text the class prior.
+    Samples are drawn by a hash of all columns, so a column that tells copies of
+    a text apart keeps a frequent text from being drawn as a whole.  Without any
+    toxic row, the model gives every text the class prior.
     """
     prior = min(max(class_prior, 1e-4), 1 - 1e-4)
-    sample = (_thinned(toxic.select("text"), settings.max_positive).withColumn("positive", F.lit(True))
-              .unionAll(_thinned(unlabelled.select("text"), settings.max_unlabelled).withColumn("positive", F.lit(False))))
+    sample = cut_lineage(
+        _thinned(toxic, settings.max_positive).select("text", F.lit(True).alias("positive"))
+        .unionAll(_thinned(unlabelled, settings.max_unlabelled).select("text", F.lit(False).alias("positive"))))
     features = _telling_features(sample, settings)
     chosen = np.zeros(FEATURES, bool)
     chosen[features] = True
@@ -196,7 +200,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, id_col: str = "do
             .mapInArrow(score, schema).withColumnRenamed("id", id_col))
 
 
-def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, base_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Toxicity of every document: ``score`` and ``predicted`` at 0.3.
 
     Confirmed toxic texts and the class prior come from the labels outside the
@@ -211,7 +215,9 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     known = labels.where(~held_out() & F.col("toxic").isNotNull())
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     open_rows = documents.where(~held_out()).select("doc_id", "text")
-    toxic = open_rows.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    found = score_toxicity(documents, fit_toxicity(toxic, open_rows, prior))
+    # ids are drawn before their texts are looked up: a short list joins without moving any text
+    ids = _thinned(known.where("toxic = 1").select("doc_id").distinct(), settings.max_positive)
+    toxic = open_rows.join(F.broadcast(ids), "doc_id", "left_semi")
+    found = score_toxicity(documents, fit_toxicity(toxic, open_rows, prior, settings))
     return found.select("doc_id", held_out().alias("held_out"), "score",
                         (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -204,6 +204,12 @@ def test_token_counts_match_each_word_alone():
     assert together == {w: token_counts.count_tokens({w}, pieces)[w] for w in words}
 
 
+def test_secrets_under_a_thousand_escapes_are_found():
+    # made-up credential
+    text = "see token%" + "25" * 1000 + "3Dabcdefgh12 end"
+    assert (4, len(text) - 4, "assign") in secrets.find_secrets(text)[1]
+
+
 def test_main_text_leaves_out_boilerplate():
     html = ("<head><title>T</title></head><nav><a href=x>Menu</a></nav><div class='ad'>Buy!</div><article><h1>Title &amp; more"
             "</h1><p>First  text,\nwith <b>bold</b> words.<p>Second text, also long.</article><footer>Legal.</footer>")
