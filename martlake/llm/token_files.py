@@ -9,7 +9,9 @@ so a reader can fetch token counts without ids, or the ids of a few documents.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 
 import numpy as np
@@ -25,6 +27,48 @@ from martlake.session import work_path
 CHARS_AT_ONCE = 1 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
+#: Characters of distinct words whose ids a task remembers before it starts afresh.
+REMEMBERED_CHARS = 1 << 24
+#: Stretches that byte-level tokenizers always cut apart: a word takes one space
+#: before it along, what follows its letters is apart, and the last line feed
+#: before a word stands alone.
+_WORDS = re.compile(r"\n(?=\S)| ?[A-Za-z]+(?=[!-/:-@\[-`{-~])| ?\S+|\s+?(?=[ \n]\S)|\s+\S*")
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+
+
+class Encoder:
+    """Token ids of texts as packed 32-bit integers.
+
+    With a byte-level tokenizer, each distinct word is encoded once and its ids
+    are reused.  Texts in which a special token is spelled out, and all texts of
+    other tokenizers, are encoded as a whole.
+    """
+
+    def __init__(self, source: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(source)
+        settings = json.loads(source)
+        splits = settings.get("pre_tokenizer") or {}
+        self.by_word = not settings.get("normalizer") and all(splits.get(k) == v for k, v in BYTE_LEVEL.items())
+        special = [re.escape(token["content"]) for token in settings.get("added_tokens", [])]
+        self.special = re.compile("|".join(special) or r"(?!)")
+        self.known: dict[str, bytes] = {}
+        self.held = 0
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<i4").tobytes() for e in found]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        words = [_WORDS.findall(t) if self.by_word and not self.special.search(t) else None for t in texts]
+        if self.held > REMEMBERED_CHARS:
+            self.known, self.held = {}, 0
+        new = list({w for text in words if text for w in text if w not in self.known})
+        self.held += sum(map(len, new))
+        self.known.update(zip(new, self.whole(new)))
+        return [self.whole([text])[0] if found is None else b"".join(map(self.known.__getitem__, found))
+                for text, found in zip(texts, words)]
 
 
 def _text_slices(texts: list[str]):
@@ -48,22 +92,19 @@ def with_token_ids(rows: DataFrame, tokenizer_file: str, end_id: int | None) ->
 
     def encode(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(shared.value)
-        end = np.array([] if end_id is None else [end_id], np.int32)
+        encoder = Encoder(shared.value)
+        end = np.array([] if end_id is None else [end_id], "<i4").tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             first = 0
             for texts in _text_slices([t or "" for t in batch.column(1).to_pylist()]):
-                found = [np.concatenate((np.array(e.ids, np.int32), end))
-                         for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-                sizes = np.array([len(ids) for ids in found])
+                found = [ids + end for ids in encoder.encode(texts)]
+                sizes = np.array([len(ids) // 4 for ids in found])
                 ends = np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(found)), pa.array(np.full(len(found), part, np.int32)),
                      pa.array(start + ends - sizes), pa.array(sizes),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(found)))],
+                     pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))],
                     schema.names)
                 first += len(found)
                 start += int(ends[-1])

@@ -138,3 +138,16 @@ def test_token_counts_are_read_without_ids(spark, odd, empty, scratch, tokenizer
     assert "n_tokens" in plan and "ids" not in plan
     token_files.write_token_files(empty, f"{scratch}/none", tokenizer_file)
     assert token_files.with_ids_crc32(token_files.read_token_files(spark, f"{scratch}/none")).count() == 0
+
+
+def test_ids_put_together_from_words_equal_those_of_whole_texts():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    special = next(iter(encoder.tokenizer.get_added_tokens_decoder().values())).content
+    draw = random.Random(5)
+    pieces = [" ", " ", "\n", "\t", "\r\n", "\u00a0", "\u2003", "\x1c", "\x85", "a", "don't", "'s", "ß1", "中文", "42", "!?", "...",
+              "e\u0301", "\U0001f600", special]
+    texts = ["", " ", "\n\n", *("".join(draw.choices(pieces[:-1 - (i % 5 > 0)], k=draw.randint(1, 30))) for i in range(5000))]
+    assert encoder.by_word
+    assert encoder.encode(texts) == encoder.whole(texts)
