@@ -13,6 +13,7 @@ import json
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ from martlake.session import work_path
 CHARS_AT_ONCE = 1 << 20
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-#: Characters of distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_CHARS = 1 << 24
+#: Characters of distinct words whose ids a worker remembers before it starts afresh.
+REMEMBERED_CHARS = 1 << 22
 #: Stretches that byte-level tokenizers always cut apart: a word takes one space
 #: before it along, what follows its letters is apart, and the last line feed
 #: before a word stands alone.
@@ -71,6 +72,12 @@ class Encoder:
                 for text, found in zip(texts, words)]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(source: str) -> Encoder:
+    """The encoder of this worker process, which serves one task after another."""
+    return Encoder(source)
+
+
 def _text_slices(texts: list[str]):
     """``texts`` in slices of about ``CHARS_AT_ONCE`` characters."""
     first = size = 0
@@ -92,7 +99,7 @@ def with_token_ids(rows: DataFrame, tokenizer_file: str, end_id: int | None) ->
 
     def encode(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(shared.value)
+        encoder = worker_encoder(shared.value)
         end = np.array([] if end_id is None else [end_id], "<i4").tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
