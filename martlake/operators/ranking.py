@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.session import cut_lineage
+
 BUCKETS = 64
 
 
@@ -45,6 +47,24 @@ def value_positions(df: DataFrame, by: Sequence[str], value: str, descending: bo
     )
 
 
+def sorted_positions(values: DataFrame, group: str, value: str) -> DataFrame:
+    """``values``, distinct pairs of ``group`` and ``value`` of any sortable
+    type, with the 0-based ``position`` in the group and its ``n_values``.
+
+    The pairs are range-partitioned and numbered where they lie; the result is
+    stored before it is used twice, as another run could draw other ranges."""
+    spread = values.repartitionByRange(group, value).sortWithinPartitions(group, value)
+    placed = cut_lineage(spread.withColumn("_id", F.monotonically_increasing_id()))
+    part, within = F.shiftright("_id", 33), F.col("_id").bitwiseAND((1 << 33) - 1)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition, then one per group
+    parts = placed.groupBy(part.alias("_part")).count().select(
+        "_part", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    ranked = placed.withColumn("_part", part).join(parts, "_part").withColumn("_place", F.col("_before") + within)
+    groups = ranked.groupBy(group).agg(F.min("_place").alias("_first"), F.count("*").alias("n_values"))
+    return ranked.join(groups, group).select(group, value, (F.col("_place") - F.col("_first")).alias("position"), "n_values")
+
+
 def rank_desc(df: DataFrame, by: Sequence[str], value: str, rank_col: str = "rank",
               count_col: str | None = None) -> DataFrame:
     """Rank with gaps, largest first: 1 + rows of the group with a strictly
