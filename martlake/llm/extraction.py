@@ -18,14 +18,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([A-Za-z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A quote opens a value only after an equals sign; elsewhere it is a plain character.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|"
+                    r"<(/?)([A-Za-z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>", re.S)
 _RAW = {"script", "style", "textarea", "noscript", "template", "svg", "title", "iframe"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-_INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "em", "font", "i", "img", "kbd", "mark", "q", "s", "small",
-           "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
-_BOILERPLATE = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
+_INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
+           "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
+_BOILERPLATE = {"nav", "header", "footer", "aside", "button", "select", "menu", "dialog", "head"}
 _BOILERPLATE_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|"
                                r"newsletter|notice|popup|promo|related|share|sidebar|social|sponsor\w*)(?:$|[\s_-])", re.I)
+#: What a head may hold; any other element ends it.
+_IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements whose names tell of the page or of a topic, not of their own role.
 _UNNAMED = {"html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6"}
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -42,7 +46,9 @@ def text_blocks_of(html: str) -> list[Block]:
     """``(elements around it, those named like boilerplate, text)`` of each
     block in page order, without what is boilerplate by its tag.
 
-    A paragraph or list item that is not closed ends where the next one begins.
+    A paragraph or list item that is not closed ends where the next one begins,
+    an open head where the body begins.  A form counts as named like boilerplate,
+    as some pages wrap all their content in one.
     """
     stack: list[tuple[str, bool, bool, int]] = []
     blocks, parts, last = [], [], 0
@@ -63,6 +69,10 @@ def text_blocks_of(html: str) -> list[Block]:
             parts.append(" " if tag == "br" else "")
             continue
         flush()
+        if not closing and tag not in _IN_HEAD and stack and stack[-1][0] == "head":
+            stack.pop()
+        if tag == "svg" and match[3].endswith("/"):
+            continue
         if closing:
             open_ = [t for t, *_ in stack]
             if tag in open_:
@@ -75,9 +85,8 @@ def text_blocks_of(html: str) -> list[Block]:
                     stack and stack[-1][0] == "p"):
                 stack.pop()
             names = " ".join("".join(found) for found in _NAMES.findall(match[3]))
-            within = any(t == "article" for t, *_ in stack)
-            stack.append((tag, tag in _BOILERPLATE and not (tag == "header" and within),
-                          tag not in _UNNAMED and bool(_BOILERPLATE_NAME.search(names)), last))
+            stack.append((tag, tag in _BOILERPLATE and not (tag == "header" and any(t == "article" for t, *_ in stack)),
+                          tag == "form" or tag not in _UNNAMED and bool(_BOILERPLATE_NAME.search(names)), last))
     parts.append(html[last:])
     flush()
     return blocks

@@ -233,6 +233,22 @@ def test_main_text_is_not_lost_by_the_name_of_what_holds_it():
         assert extraction.main_text(html) == f"Related work\n\n{text.strip()}"
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>x</title><body><p>{}</p>",
+    "<body><svg/><p>{}</p><svg><text>no</text></svg>",
+    "<body><p title=it's>{}</p><i title='>'></i>",
+    "<body><form action='/'><div><p>{}</p></div></form>",
+])
+def test_main_text_survives_loose_markup(page):
+    text = "A paragraph of text, long enough to count as content, with commas."
+    assert extraction.main_text(page.format(text)) == text
+
+
+def test_main_text_keeps_marked_words_in_their_sentence():
+    html = "<body><p>These <ins>new</ins> and <dfn>defined</dfn> words, and a <label>label</label>, stay together.</p>"
+    assert extraction.main_text(html) == "These new and defined words, and a label, stay together."
+
+
 def test_language_and_toxicity_learn_from_few_texts(spark):
     english = [(i, f"the cat and the dog {i}", "en") for i in range(30)]
     german = [(i, f"der Hund und die Katze {i}", "de") for i in range(30, 60)]
