@@ -13,6 +13,7 @@ from martlake.functions.keys import finite
 from martlake.functions.stats import chi2_sf, correlation, ks_pvalue, norm_cdf
 from martlake.operators import quality
 from martlake.operators.checks import duplicate_rows
+from martlake.operators.rank_correlation import kendall_tau
 from martlake.operators.ranking import average_ranks, cumulative, exact_quantiles, two_sample_ks, value_positions
 from martlake.sources.readers import Tables
 
@@ -209,6 +210,13 @@ def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return res.unionByName(mirror).select("method", "column_a", "column_b", "n", "correlation")
 
 
+def kendall_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kendall's tau-b between all numeric columns, less moved by outliers and
+    ties than the other two correlations."""
+    df = profiles(spark, base_dir)
+    return kendall_tau(df, quality.numeric_columns(df, exclude=("customer_id",)))
+
+
 def dataset_overview(spark: SparkSession, base_dir: str) -> DataFrame:
     df = profiles(spark, base_dir)
     aggs = [F.count(F.lit(1)).alias("row_count")] + [F.count_if(quality.missing(f)).alias(f"m{i}")

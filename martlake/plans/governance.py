@@ -61,6 +61,39 @@ def feed_freshness(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_O
         .otherwise("FRESH"))
 
 
+#: Hours after which a table of each tag is stale.
+FRESHNESS_HOURS = {"critical": 2, "hourly": 6, "daily": 30, None: 24}
+#: Tag of each warehouse table and the feeds it is built from.
+WAREHOUSE_TABLES = {
+    "load_retail_sales": ("hourly", [RETAIL.sales]),
+    "load_grocery_sales": ("hourly", [GROCERY.sales]),
+    "load_retail_inventory": ("hourly", [RETAIL.inventory]),
+    "load_grocery_inventory": ("hourly", [GROCERY.inventory]),
+    "harmonized_sales_fact": ("critical", [c.sales for c in CONNECTORS]),
+    "harmonized_inventory_fact": ("critical", [c.inventory for c in CONNECTORS]),
+    "product_dimension": ("daily", [c.products for c in CONNECTORS]),
+    "store_dimension": ("daily", [c.stores for c in CONNECTORS]),
+    "supplier_dimension": (None, [c.products for c in CONNECTORS]),
+}
+
+
+def warehouse_freshness(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF_TS) -> DataFrame:
+    """Whole hours since each warehouse table last got data, against the limit
+    of its tag; a table without any data is stale.  Each feed is read once."""
+    t = Tables(spark, base_dir)
+    newest = reduce(DataFrame.unionByName, [
+        t(feed).where(F.col("ingestion_timestamp") <= F.lit(as_of)).agg(F.max("ingestion_timestamp").alias("loaded"))
+        .withColumn("feed", F.lit(feed)) for feed in FEEDS])
+    tables = spark.createDataFrame(
+        [(name, tag, FRESHNESS_HOURS[tag], feed) for name, (tag, feeds) in WAREHOUSE_TABLES.items() for feed in feeds],
+        "table_name string, tag string, threshold_hours int, feed string")
+    latest = tables.join(newest, "feed", "left").groupBy("table_name", "tag", "threshold_hours").agg(
+        F.max("loaded").alias("latest_update"))
+    hours = F.timestamp_diff("HOUR", F.col("latest_update"), F.lit(as_of))
+    return latest.withColumn("hours_since_update", hours).withColumn(
+        "freshness_status", F.when(F.col("hours_since_update") <= F.col("threshold_hours"), "FRESH").otherwise("STALE"))
+
+
 def reconcile_sales_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount (each row rounded to cents), row count and distinct product and
     store pairs of the cleaned layer against the harmonized fact; both totals

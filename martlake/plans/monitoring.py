@@ -47,6 +47,11 @@ def roc_pr_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.roc_pr_auc(scored(Tables(spark, base_dir)), MODEL)
 
 
+def roc_pr_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The curves behind ``roc_pr_curves``, to choose a threshold from."""
+    return metrics.roc_pr_points(scored(Tables(spark, base_dir)), MODEL)
+
+
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.regression_errors(scored(Tables(spark, base_dir)), MODEL, "label", "probability")
 
