@@ -113,16 +113,29 @@ def sync_schema(target: DataFrame, batch: DataFrame, mode: str = "sync_all_colum
     return target.select(*[F.col(c) if c in tcols else F.lit(None).cast(types[c]).alias(c) for c in names])
 
 
-def scd2_history(df: DataFrame, keys: Sequence[str], order: Sequence[Column], tracked: Sequence[str],
-                 valid_from: str) -> DataFrame:
-    """Type 2 history: a row opens a new version when its tracked attributes
-    differ (NULL equal to NULL) from the previous row of the key; each
-    version is valid until the next one starts.  A version replaced at the
-    very time it starts was never valid and is left out."""
+def version_starts(df: DataFrame, keys: Sequence[str], order: Sequence[Column], tracked: Sequence[str]) -> DataFrame:
+    """The rows whose tracked attributes differ (NULL equal to NULL) from those
+    of the previous row of the key.  Later rows can be compared with these alone."""
     w = Window.partitionBy(*keys).orderBy(*order)
     changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in tracked])
     first = F.lag(F.lit(1)).over(w).isNull()
-    starts = df.withColumn("_start", first | changed).where(F.col("_start"))
-    versions = starts.select(*keys, F.col(valid_from).alias("valid_from"), F.lead(valid_from).over(w).alias("valid_to"),
-                             *tracked, F.lead(F.lit(1)).over(w).isNull().alias("is_current"))
-    return versions.where(F.col("is_current") | ~F.col("valid_from").eqNullSafe(F.col("valid_to")))
+    return df.withColumn("_start", first | changed).where(F.col("_start")).drop("_start")
+
+
+def with_validity(starts: DataFrame, keys: Sequence[str], order: Sequence[Column], valid_from: str) -> DataFrame:
+    """``starts`` with ``valid_to``, when the next version of the key starts, and ``is_current``."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return starts.withColumns({"valid_to": F.lead(valid_from).over(w), "is_current": F.lead(F.lit(1)).over(w).isNull()})
+
+
+def ever_valid(versions: DataFrame, valid_from: str) -> DataFrame:
+    """Without versions that were replaced at the very time they start."""
+    return versions.where(F.col("is_current") | ~F.col(valid_from).eqNullSafe(F.col("valid_to")))
+
+
+def scd2_history(df: DataFrame, keys: Sequence[str], order: Sequence[Column], tracked: Sequence[str],
+                 valid_from: str) -> DataFrame:
+    """Type 2 history: a row opens a new version when its tracked attributes
+    change; each version is valid until the next one starts."""
+    versions = ever_valid(with_validity(version_starts(df, keys, order, tracked), keys, order, valid_from), valid_from)
+    return versions.select(*keys, F.col(valid_from).alias("valid_from"), "valid_to", *tracked, "is_current")

@@ -74,7 +74,6 @@ class StoredTable:
         this batch, was there with another row, or kept its row.
         """
         before = self.state()
-        folders = dict(before.folders)
         if parts:
             columns = [c for c in batch.columns if c != PART]
             rows = latest_per_key(batch, keys, order).withColumn("_new", F.lit(1))
@@ -86,10 +85,17 @@ class StoredTable:
             merged = rows.withColumns({"_place": F.row_number().over(first), "_oldest": F.min("_new").over(key)}).where(
                 "_place = 1").withColumn(CHANGE, F.when(F.col("_new") == 0, KEPT).when(F.col("_oldest") == 0, UPDATED)
                                          .otherwise(INSERTED))
+            return self.replace(before, merged.select(*columns, PART, CHANGE), parts, marks)
+        return self.replace(before, None, parts, marks)
+
+    def replace(self, before: State, rows: DataFrame | None, parts: Sequence[str],
+                marks: Mapping[str, dt.datetime | None]) -> State:
+        """Put ``rows`` in place of all rows of ``parts``, and advance the marks."""
+        folders = dict(before.folders)
+        if parts:
             run = f"run={uuid.uuid4().hex}"
             # rebalancing gathers small parts into one file and splits large ones over tasks
-            (merged.select(*columns, PART, CHANGE).hint("rebalance", PART).write
-             .partitionBy(PART).parquet(f"{self.path}/rows/{run}"))
+            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(f"{self.path}/rows/{run}")
             folders |= dict.fromkeys(parts, run)
         after = State(before.next_version + 1, folders, {**before.marks, **{f: m for f, m in marks.items() if m}})
         listed = [(p, f, None, None) for p, f in after.folders.items()] + [(None, None, f, m) for f, m in after.marks.items()]

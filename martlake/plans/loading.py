@@ -1,19 +1,22 @@
 """Incremental loads of the source layer: high-water loads, late-data
-reloads with a lookback, type 2 product history and schema evolution."""
+reloads with a lookback, file drops, type 2 product history and schema evolution."""
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martlake.functions.cleaning import normalize_key
 from martlake.operators import incremental
+from martlake.operators.stored_table import PART, StoredTable
 from martlake.plans import star
 from martlake.plans.connectors import RETAIL, Connector
 from martlake.session import work_path
-from martlake.sources.readers import Tables
+from martlake.sources.readers import Tables, read_prefix
 
 
 def sales_order(c: Connector):
@@ -76,21 +79,72 @@ TRACKED = ["product_name", "brand_key", "category_key", "subcategory_key", "supp
            "unit_of_measure", "product_status"]
 
 
-def product_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Type 2 history of the retail product master."""
-    df = Tables(spark, base_dir)("retail_product_master").withColumn("product_key", normalize_key("product_key"))
-    df = df.where(F.col("account_id").isNotNull() & F.col("connector_id").isNotNull() & F.col("product_key").isNotNull())
-    order = [F.col("ingestion_timestamp").asc_nulls_last(), F.col("report_date").asc_nulls_last(),
-             *[F.col(c).asc_nulls_last() for c in TRACKED]]
-    h = incremental.scd2_history(df, ["account_id", "connector_id", "product_key"], order, TRACKED,
-                                 "ingestion_timestamp")
-    return h.select("account_id", "connector_id", "product_key", "valid_from", "valid_to", "is_current", *TRACKED)
-
-
-def append_history(spark: SparkSession, history_path: str, versions: DataFrame) -> None:
-    """Store a history computed over the full log: versions are rewritten
-    per product key so new versions appear and the previous one is closed."""
-    versions.write.mode("overwrite").parquet(history_path)
+PRODUCT = ["account_id", "connector_id", "product_key"]
+#: Parts of the stored history; a load rewrites those that hold its products.
+HISTORY_PARTS = 16
+
+
+def load_product_history(spark: SparkSession, base_dir: str, path: str, until: dt.datetime | None = None) -> None:
+    """Bring the stored type 2 history of the retail product master up to date:
+    rows newer than its high-water mark open new versions and close earlier ones.
+
+    Rows without a load time count as the newest and are read each time.  A run
+    that stops changes nothing; a repeated one adds nothing.  ``until`` leaves
+    later rows for the next run.
+    """
+    table, feed = StoredTable(spark, path), "retail_product_master"
+    before = table.state()
+    rows = Tables(spark, base_dir)(feed)
+    if feed in before.marks:
+        rows = rows.where((F.col("ingestion_timestamp") > F.lit(before.marks[feed])) | F.col("ingestion_timestamp").isNull())
+    if until:
+        rows = rows.where(F.col("ingestion_timestamp") < F.lit(until))
+    rows = rows.withColumn("product_key", normalize_key("product_key")).where(
+        "account_id IS NOT NULL AND connector_id IS NOT NULL AND product_key IS NOT NULL")
+    part = F.pmod(F.xxhash64(*PRODUCT), F.lit(HISTORY_PARTS)).cast("string")
+    rows = rows.select(*PRODUCT, "ingestion_timestamp", "report_date", *TRACKED, part.alias(PART))
+    found = rows.agg(F.collect_set(PART).alias("parts"), F.max("ingestion_timestamp").alias("mark")).first()
+    if not found["parts"]:
+        return
+    old = table.read(before, found["parts"])
+    if old is not None:
+        rows = old.select(*rows.columns).unionByName(rows)
+    order = [F.col(c).asc_nulls_last() for c in ("ingestion_timestamp", "report_date", *TRACKED)]
+    starts = incremental.version_starts(rows, PRODUCT, order, TRACKED)
+    table.replace(before, incremental.with_validity(starts, PRODUCT, order, "ingestion_timestamp"), found["parts"],
+                  {feed: found["mark"]})
+
+
+def read_product_history(spark: SparkSession, path: str) -> DataFrame:
+    versions = StoredTable(spark, path).read()
+    if versions is None:
+        return spark.createDataFrame([], HISTORY)
+    return incremental.ever_valid(versions, "ingestion_timestamp").select(
+        *PRODUCT, F.col("ingestion_timestamp").alias("valid_from"), "valid_to", "is_current", *TRACKED)
+
+
+HISTORY = ", ".join([*(f"{c} string" for c in PRODUCT), "valid_from timestamp", "valid_to timestamp", "is_current boolean",
+                     *(f"{c} string" for c in TRACKED)])
+
+
+def product_history(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2024, 12, 1)) -> DataFrame:
+    """Type 2 history of the retail product master, stored up to ``cutoff`` and
+    then brought up to date as a nightly load would."""
+    path = work_path(spark, "product_history", fresh=True)
+    load_product_history(spark, base_dir, path, cutoff)
+    load_product_history(spark, base_dir, path)
+    return read_product_history(spark, path)
+
+
+def load_file_drops(spark: SparkSession, root: str, declared: StructType) -> DataFrame:
+    """All CSV, JSON and Parquet files in the month folders (``.../2024-05/`` or
+    ``.../month=2024-05/``) under ``root`` as one table of the ``declared`` types,
+    with ``source_format`` and ``source_month``, NULL in other folders."""
+    frames = [read_prefix(spark, root, fmt, declared).withColumn("source_format", F.lit(fmt))
+              for fmt in ("csv", "json", "parquet")]
+    month = F.regexp_extract("source_file", r"[/=](\d{4}-\d{2})/[^/]*$", 1)
+    return reduce(DataFrame.unionByName, frames).withColumn(
+        "source_month", F.when(month != "", F.concat(month, F.lit("-01")).cast("date"))).drop("source_file")
 
 
 def evolve_feed_schema(spark: SparkSession, base_dir: str, mode: str = "sync_all_columns") -> DataFrame:

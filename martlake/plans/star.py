@@ -20,9 +20,12 @@ from martlake.functions.keys import dec, hash_id, ratio4
 from martlake.operators.dedupe import first_rows, first_values, latest_per_key, newest_first
 from martlake.plans.connectors import CONNECTORS, GROCERY, RETAIL, Connector
 from martlake.sources.readers import Tables
+from martlake.sources.writers import publish
 
 AS_OF = dt.date(2025, 1, 1)
 TENANT = ["account_id", "connector_id"]
+#: Order of rows in the files of stored facts.
+CLUSTER = ["store_id", "product_id"]
 
 SALES_SOURCE_COLS = ["begin_date", "report_date", "ingestion_timestamp", "upc"]
 CLEAN_SALES_COLS = [
@@ -388,6 +391,13 @@ WIDENED_COLS = [
 ]
 
 
+WIDENED_INVENTORY_COLS = [
+    "retailer", "inventory_id", "date_key", "on_hand_quantity", "on_hand_amount", "on_order_quantity",
+    "on_order_amount", "avg_unit_cost", "avg_order_unit_cost", "total_available_quantity", "total_inventory_value",
+    *WIDENED_COLS[WIDENED_COLS.index("product_id"):],
+]
+
+
 def widened(t: Tables, extra: tuple = ()) -> DataFrame:
     return widen(sales_fact(t), product_dim(t), store_dim(t), extra).select(*WIDENED_COLS, *extra)
 
@@ -437,11 +447,11 @@ def clean_conform_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def harmonized_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sales_fact(Tables(spark, base_dir))
+    return publish(sales_fact(Tables(spark, base_dir)), "harmonized_sales_fact", "date_key", CLUSTER)
 
 
 def harmonized_inventory_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inventory_fact(Tables(spark, base_dir))
+    return publish(inventory_fact(Tables(spark, base_dir)), "harmonized_inventory_fact", "date_key", CLUSTER)
 
 
 def grocery_sales_fact(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -457,11 +467,11 @@ def store_hierarchy_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return product_dim(Tables(spark, base_dir))
+    return publish(product_dim(Tables(spark, base_dir)), "product_dimension")
 
 
 def store_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
-    return store_dim(Tables(spark, base_dir))
+    return publish(store_dim(Tables(spark, base_dir)), "store_dimension")
 
 
 def supplier_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -479,7 +489,14 @@ def supplier_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def widened_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return widened(Tables(spark, base_dir))
+    return publish(widened(Tables(spark, base_dir)), "widened_sales", "date_key", CLUSTER)
+
+
+def widened_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock by day with product and store attributes, stored for reports."""
+    t = Tables(spark, base_dir)
+    rows = widen(inventory_fact(t), product_dim(t), store_dim(t)).select(*WIDENED_INVENTORY_COLS)
+    return publish(rows, "widened_inventory", "date_key", CLUSTER)
 
 
 def standardized_product_attributes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,15 @@ from martlake.session import configure
 from martlake.sources.schemas import DDL, schema
 
 
+#: CSV as ``write_files`` writes it: NULL apart from empty text, spaces kept, microseconds.
+CSV_FORMAT = {"header": True, "escape": '"', "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+#: How text in CSV spells line breaks and the backslash itself, so that each row
+#: stays on one line and large files can be split.  The backslash is replaced last.
+CSV_ESCAPES = {"\n": "\\n", "\r": "\\r", "\\": "\\b"}
+
+
 class Tables:
     """Raw tables under ``base_dir`` (``<base_dir>/<name>.parquet``)."""
 
@@ -78,15 +87,28 @@ def read_json_logs(spark: SparkSession, path: str, declared: StructType, raw_col
 
 
 def read_prefix(spark: SparkSession, uri: str, fmt: str = "parquet", declared: StructType | None = None) -> DataFrame:
-    """Every object under a storage prefix (any scheme Hadoop can read), with
-    the object path in ``source_file``."""
-    reader = spark.read.format(fmt).option("recursiveFileLookup", True)
+    """Every object of format ``fmt``, by its ending, under a storage prefix (any
+    scheme Hadoop can read), with the object path in ``source_file``.
+
+    CSV and JSON lines are read as ``write_files`` writes them, and a value that
+    does not fit its declared type stops the read instead of becoming NULL."""
+    reader = spark.read.format(fmt).options(recursiveFileLookup=True, pathGlobFilter=f"*.{fmt}*")
     if declared is not None:
         reader = reader.schema(declared)
+    if fmt != "parquet":
+        reader = reader.options(mode="FAILFAST", **TIMESTAMPS)
     if fmt == "csv":
-        reader = reader.option("header", True)
-    df = reader.load(uri)
-    return df.withColumn("source_file", F.col("_metadata.file_path"))
+        reader = reader.options(enforceSchema=False, **CSV_FORMAT)
+    df = reader.load(uri).withColumn("source_file", F.col("_metadata.file_path"))
+    if fmt != "csv":
+        return df
+    texts = {}
+    for f in df.schema.fields:
+        if isinstance(f.dataType, StringType) and f.name != "source_file":
+            texts[f.name] = F.col(f.name)
+            for plain, escape in CSV_ESCAPES.items():
+                texts[f.name] = F.replace(texts[f.name], F.lit(escape), F.lit(plain))
+    return df.withColumns(texts)
 
 
 def read_database(

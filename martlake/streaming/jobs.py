@@ -114,7 +114,7 @@ def run_alerts_per_minute(spark: SparkSession, source_dir: str, out_dir: str, pa
         log.write(batch.select(F.col("w.start").alias("window_start"), "alert_type", "alert_count",
                                F.col("m.s").alias("max_severity")), batch_id)
 
-    w = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoint")
+    w = agg.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoint")
     return _start(w, available_now), log
 
 
@@ -203,13 +203,23 @@ def stream_attach_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ------------------------------------------------ hourly variant accuracy
 
+MATCHED = ("event_id bigint, experiment_id string, user_id string, variant string, event_time timestamp, "
+           "prediction double, outcome double, outcome_event_id bigint")
+
+
+def end_feed(spark: SparkSession, matched_dir: str) -> None:
+    """Tell readers of ``matched_dir`` that no more exposures follow: a row of the
+    far future makes all windows final, while its own is never written."""
+    end = dt.datetime(9999, 1, 1)
+    spark.createDataFrame([(None, None, None, None, end, None, None, None)], MATCHED).write.mode("append").parquet(matched_dir)
+
+
 def run_variant_hourly_accuracy(spark: SparkSession, matched_dir: str, out_dir: str, lateness: str = "3 days",
                                 available_now: bool = True):
     """Hourly windows over the matched exposures (a folder of Parquet files
-    with the attach_outcomes columns)."""
-    sch = ("event_id bigint, experiment_id string, user_id string, variant string, event_time timestamp, "
-           "prediction double, outcome double, outcome_event_id bigint")
-    s = spark.readStream.schema(sch).parquet(matched_dir).withWatermark("event_time", lateness)
+    with the attach_outcomes columns), each written once, when it is final:
+    ``lateness`` after its end, or when ``end_feed`` closes the folder."""
+    s = spark.readStream.schema(MATCHED).parquet(matched_dir).withWatermark("event_time", lateness)
     known = F.col("outcome").isNotNull()
     right = F.coalesce((F.col("prediction") >= 0.5) == (F.col("outcome") > 0), F.lit(False))
     agg = s.groupBy("experiment_id", "variant", F.window("event_time", "1 hour").alias("w")).agg(
@@ -231,6 +241,8 @@ def stream_variant_hourly_accuracy(spark: SparkSession, base_dir: str) -> DataFr
     for q in run_attach_outcomes(spark, base_dir, f"{out}/attach", pattern="experiment_events.parquet"):
         _finish(q)
     resolve_matches(spark, f"{out}/attach").write.parquet(f"{out}/matched")
+    _finish(run_variant_hourly_accuracy(spark, f"{out}/matched", f"{out}/hourly")[0])
+    end_feed(spark, f"{out}/matched")
     q, log = run_variant_hourly_accuracy(spark, f"{out}/matched", f"{out}/hourly")
     _finish(q)
     return log.read(spark)
