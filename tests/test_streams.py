@@ -1,7 +1,10 @@
+import datetime as dt
 import os
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from martlake.plans import alerts, experiments, star
 from martlake.streaming import jobs
@@ -68,3 +71,36 @@ def test_sales_upsert_of_a_folder_equals_the_batch_load(spark, sf001, scratch):
     table = "retail_store_sales.parquet"
     spark.read.parquet(f"{sf001}/{table}").repartition(3).write.parquet(f"{scratch}/{table}")
     assert _same(jobs.stream_sales_upsert(spark, scratch), star.load_retail_sales(spark, sf001))
+
+
+def test_hourly_windows_are_written_once_and_equal_the_batch(spark, sf001):
+    got = jobs.stream_variant_hourly_accuracy(spark, sf001)
+    matched = experiments.attach_outcomes(spark, sf001)
+    known = F.col("outcome").isNotNull()
+    want = matched.groupBy("experiment_id", "variant", F.date_trunc("hour", "event_time").alias("window_start")).agg(
+        F.count("*").alias("exposures"), F.count_if(known).alias("known"),
+        F.avg(F.when(known, ((F.col("prediction") >= 0.5) == (F.col("outcome") > 0)).cast("int"))).alias("accuracy"))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want.select(*got.columns)).isEmpty()
+
+
+def test_a_window_waits_until_it_is_final(spark, scratch):
+    def add(*times):
+        rows = [(i, "e", "u", "a", dt.datetime(2024, 5, *t), 0.9, 1.0, None) for i, t in enumerate(times)]
+        spark.createDataFrame(rows, jobs.MATCHED).write.mode("append").parquet(f"{scratch}/matched")
+
+    def run():
+        query, log = jobs.run_variant_hourly_accuracy(spark, f"{scratch}/matched", f"{scratch}/out")
+        query.awaitTermination()
+        try:
+            return sorted((r["window_start"].day, r["exposures"]) for r in spark.read.parquet(log.path).collect())
+        except AnalysisException:
+            # nothing is written yet
+            return []
+
+    add((1, 10), (1, 10, 30))
+    assert run() == []
+    add((1, 10, 59), (6, 8))
+    assert run() == [(1, 3)]
+    jobs.end_feed(spark, f"{scratch}/matched")
+    assert run() == [(1, 3), (6, 1)]
