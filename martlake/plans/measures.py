@@ -31,8 +31,12 @@ def sales_measures(df: DataFrame, by: list) -> DataFrame:
 
 def monthly_sales_by_category_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly sales amount, units and average selling price by retailer,
-    product category and store region, from the widened sales table."""
-    w = star.widened(Tables(spark, base_dir)).withColumn("month", month_start("date_key"))
+    product category and store region.  Sales are summed per product and store
+    before they meet the dimensions."""
+    t = Tables(spark, base_dir)
+    sums = _month(star.sales_fact(t)).groupBy("retailer", "month", "product_id", "store_id").agg(
+        F.sum("sales_amount").alias("sales_amount"), F.sum("sales_quantity").alias("sales_quantity"))
+    w = star.widen(sums, star.product_dim(t), star.store_dim(t))
     return sales_measures(w, ["retailer", "month", "category", "region"])
 
 

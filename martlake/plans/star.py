@@ -287,35 +287,39 @@ def store_levels(t: Tables, connectors=CONNECTORS) -> DataFrame:
 
 # ------------------------------------------------------------------ dimensions
 
+def _recency():
+    """A number that orders rows as (report_date, ingestion_timestamp) does, NULLs
+    first.  Spark keeps the maximum of a number, unlike that of text or a struct,
+    in a hash aggregate, so the feed is never sorted."""
+    day = F.coalesce(F.unix_date("report_date"), F.lit(-10**9)).cast("decimal(10,0)")
+    moment = F.coalesce(F.unix_micros("ingestion_timestamp"), F.lit(-4 * 10**17)).cast("decimal(18,0)")
+    return (day * F.lit(10**18).cast("decimal(19,0)") + moment).cast("decimal(38,0)")
+
+
 def fact_keys(t: Tables, c: Connector, kind: str) -> DataFrame:
-    """(tenant, store, product) keys of a sales or inventory feed with the
-    newest (report_date, load, upc) of each, one map-side combined
-    aggregate.  Shared by the product and store members of one job."""
+    """Distinct (tenant, store, product, upc) of a sales or inventory feed, each
+    with its newest row's ``recency``.  Shared by the product and store members
+    of one job."""
     def build():
         df = sales_feed_valid(t, c) if kind == "sales" else inventory_feed_valid(t, c)
-        agg = df.groupBy(*TENANT, F.col(c.store_key).alias("store_key"), F.col(c.product_key).alias("product_key")) \
-            .agg(F.max(F.struct("report_date", "ingestion_timestamp", "upc")).alias("_s"))
-        return agg
+        return df.groupBy(*TENANT, F.col(c.store_key).alias("store_key"), F.col(c.product_key).alias("product_key"),
+                          "upc").agg(F.max(_recency()).alias("recency"))
     return t.memo(("fact_keys", c.retailer, kind), build)
 
 
-def _members(t: Tables, masters: DataFrame, key: str, fact_key_attr: str, with_upc: bool, connectors) -> DataFrame:
-    frames = [masters.withColumnRenamed(key, "member_key").withColumn("_priority", F.lit(1))]
+def _members(t: Tables, masters: DataFrame, key: str, with_upc: bool, connectors) -> DataFrame:
+    """The members of a master and those that only facts name, whose ``upc`` is
+    that of their newest sale, or else of their newest stock count."""
+    member = ["retailer", *TENANT, key]
+    frames = [masters.withColumn("_priority", F.lit(1))]
     for c in connectors:
-        # the newest row of a key over all valid feed rows is also its newest
-        # current row, so the dedupe window is not needed here
         for kind, prio in (("sales", 2), ("inventory", 3)):
-            keys = fact_keys(t, c, kind).groupBy(*TENANT, F.col(key).alias("member_key")).agg(
-                F.max("_s").alias("_s"))
-            fields = ["report_date", "ingestion_timestamp"] + (["upc"] if with_upc else [])
-            frames.append(keys.select(F.lit(c.retailer).alias("retailer"), *TENANT, "member_key",
-                                      *[F.col("_s").getField(f).alias(f) for f in fields])
-                          .withColumn("_priority", F.lit(prio)))
-    allm = _union(frames).where(F.col("member_key").isNotNull())
-    order = [F.col("_priority"), *newest_first()]
-    best = first_rows(allm, ["retailer", *TENANT, "member_key"], order)
-    best = best.withColumn("is_inferred", F.col("_priority") > 1).drop("_priority")
-    return best.withColumnRenamed("member_key", key)
+            found = fact_keys(t, c, kind).withColumn("retailer", F.lit(c.retailer))
+            found = found.groupBy(*member).agg(F.max(F.struct("recency", "upc")).getField("upc").alias("upc")) \
+                if with_upc else found.select(*member).distinct()
+            frames.append(found.withColumn("_priority", F.lit(prio)))
+    best = first_rows(_union(frames), member, [F.col("_priority")])
+    return best.withColumn("is_inferred", F.col("_priority") > 1).drop("_priority")
 
 
 def _attach(dim: DataFrame, levels: DataFrame, level: str, key: str, name: str) -> DataFrame:
@@ -327,7 +331,7 @@ def _attach(dim: DataFrame, levels: DataFrame, level: str, key: str, name: str)
 def product_members(t: Tables, connectors=CONNECTORS) -> DataFrame:
     """Every product member (master, sales or inventory) with cleaned
     attributes and hierarchy names."""
-    members = _members(t, current_products(t, connectors), "product_key", "product_key", True, connectors)
+    members = _members(t, current_products(t, connectors), "product_key", True, connectors)
     strings = [f.name for f in members.schema.fields
                if f.dataType.simpleString() == "string" and f.name not in ("retailer", "account_id", "connector_id")]
     members = members.withColumns({c: clean_text(c) for c in strings})
@@ -357,7 +361,7 @@ def product_dim(t: Tables, connectors=CONNECTORS) -> DataFrame:
 
 
 def store_members(t: Tables, connectors=CONNECTORS) -> DataFrame:
-    members = _members(t, current_stores(t, connectors), "store_key", "store_key", False, connectors)
+    members = _members(t, current_stores(t, connectors), "store_key", False, connectors)
     strings = [f.name for f in members.schema.fields
                if f.dataType.simpleString() == "string" and f.name not in ("retailer", "account_id", "connector_id")]
     members = members.withColumns({c: clean_text(c) for c in strings})
