@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,16 @@ WINDOW_WORDS = 10
 #: Words of documents per index, and characters of benchmark text per pass.
 SHARD_WORDS = 1 << 20
 PASS_CHARS = 1 << 24
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-_LOWER = {c: c + 32 for c in range(65, 91)}
+#: Slots, a power of two, in which pairs of neighbouring benchmark words are marked.
+PAIR_SLOTS = 1 << 24
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+#: UTF-8 bytes of words with A-Z in lower case; all other bytes become spaces.
+_LOWER = bytes(c + 32 if 65 <= c < 91 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 _MARKS = "array<struct<first:int,last:int>>"
 
 
 def words_of(text: str | None) -> list[str]:
-    return _WORD.findall((text or "").translate(_LOWER))
+    return [w for w in (text or "").encode().translate(_LOWER).decode().split(" ") if w]
 
 
 @dataclass(frozen=True)
@@ -55,16 +59,37 @@ def make_phrases(items: list[tuple[str, str | None]], window_words: int = WINDOW
     return Phrases(numbers, windows, np.array([len(w) for w in owners], np.int64), [sorted(o) for o in owners.values()])
 
 
+def may_hold_windows(codes: np.ndarray, phrases: Phrases) -> np.ndarray:
+    """Which places of ``codes`` lie in a run that has only neighbours of some
+    window and is as long as the shortest one.  No window is outside."""
+    if not len(phrases.windows) or not len(codes):
+        return np.zeros(len(codes), bool)
+    a, b = phrases.windows[:, :-1].ravel(), phrases.windows[:, 1:].ravel()
+    seen = np.zeros(PAIR_SLOTS, bool)
+    seen[_pair_slot(a, b)[a > 0]] = True
+    # a pair that shares its slot with another only lengthens the text to search
+    joined = seen[_pair_slot(codes[:-1], codes[1:])] & (codes[:-1] > 0) & (codes[1:] > 0)
+    first = np.flatnonzero(np.concatenate(([True], ~joined)))
+    sizes = np.diff(np.append(first, len(codes)))
+    return np.repeat(sizes >= phrases.lengths.min(), sizes) & (codes > 0)
+
+
+def _pair_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (a * 0x9E3779B1 + b) & (PAIR_SLOTS - 1)
+
+
 def search_shard(texts: list[list[str]], phrases: Phrases) -> list[tuple[list[tuple[int, int]], set[str]]]:
     """Per text, merged spans of word numbers (end exclusive) and found items.
 
-    Runs of words that no item has become one separator, as do text ends.
+    Stretches that can hold no window become one separator, as do text ends.
     """
     sizes = np.array([len(t) + 1 for t in texts], np.int64)
     ends = np.cumsum(sizes)
-    number = phrases.numbers.get
-    codes = np.fromiter((c for t in texts for c in (*(number(w, 0) for w in t), 0)), np.int64, int(sizes.sum()))
-    kept = np.flatnonzero((codes > 0) | np.concatenate(([True], codes[:-1] > 0))[:len(codes)])
+    words = chain.from_iterable(chain(t, (None,)) for t in texts)
+    codes = np.fromiter(map(phrases.numbers.get, words, repeat(0)), np.int64, int(sizes.sum()))
+    inside = may_hold_windows(codes, phrases)
+    kept = np.flatnonzero(inside | np.concatenate(([True], inside[:-1]))[:len(codes)])
+    codes = np.where(inside, codes, 0)
     found: list[tuple[list[tuple[int, int]], set[str]]] = [([], set()) for _ in texts]
     if not len(phrases.windows) or not len(kept):
         return found
@@ -169,7 +194,7 @@ def cut_passages(documents: DataFrame, benchmark: DataFrame, window_words: int =
 
 
 def _without(text: str, spans: list[dict]) -> str:
-    places = [m.span() for m in _WORD.finditer(text.translate(_LOWER))]
+    places = [m.span() for m in _WORD.finditer(text)]
     out, last = [], 0
     for span in spans:
         out.append(text[last:places[span["first"]][0]])

@@ -9,6 +9,7 @@ import zipfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from martlake.llm import (archives, decontamination, extraction, fm_index, language, mixing, near_duplicates, quality,
                           secrets, token_counts, toxicity)
@@ -119,6 +120,34 @@ def test_passages_match_a_plain_search():
             assert ({i for a, b in spans for i in range(a, b)}, found) == (hit, names)
 
 
+def test_only_stretches_that_may_hold_a_passage_are_searched():
+    phrases = decontamination.make_phrases([("q", "a b c d e")], 4)
+    words = "a c b d a b c a b c d e x e d c b a".split()
+    codes = np.array([phrases.numbers.get(w, 0) for w in words])
+    held = decontamination.may_hold_windows(codes, phrases)
+    assert [i for i, inside in enumerate(held) if inside] == [7, 8, 9, 10, 11]
+
+
+def test_words_keep_other_letters_as_they_are():
+    assert decontamination.words_of("Ab-C9\u00c4\u2003x [Z]\x00`y{") == ["ab", "c9\u00c4\u2003x", "z", "y"]
+
+
+def test_texts_are_counted_once(spark, monkeypatch):
+    texts = spark.sparkContext.accumulator(0)
+
+    def see(text):
+        texts.add(1)
+        return text
+
+    rows = spark.createDataFrame([(i, "some words " * 30 + str(i), "en", "a") for i in range(60)],
+                                 "doc_id long, text string, lang string, source string")
+    count = quality.with_text_counts
+    monkeypatch.setattr(quality, "with_text_counts", lambda df, text: count(
+        df.withColumn("_seen", F.udf(see)(text)).where("_seen IS NOT NULL").drop("_seen"), text))
+    assert quality.keep_good_quality(rows).count() == 0
+    assert texts.value == 60
+
+
 def test_suffixes_are_sorted():
     for symbols in ([], [1], [0] * 70, [2, 1, 2, 1, 2] * 9):
         order = fm_index.suffix_array(np.array(symbols, np.int64))
