@@ -14,7 +14,7 @@ from martlake.functions.keys import dec, hash_id, month_start
 from martlake.operators.dedupe import latest_per_key
 from martlake.plans import star
 from martlake.plans.connectors import CONNECTORS
-from martlake.plans.loading import sales_keys, sales_order
+from martlake.plans.loading import sales_keys
 from martlake.sources.readers import Tables
 
 ATTRIBUTES = ["product_name", "brand_key", "category_key", "supplier_key", "pack_size", "product_status"]
@@ -75,27 +75,25 @@ def restated_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly sales as known when the month was closed against the final
     figures, with the late and corrected rows behind the change.
 
-    Each feed is read once: a sale keeps at most two rows, the newest of those
-    loaded before its month closed and the newest of the others.
+    Each feed is read, dealt out by sale and sorted once: a sale keeps the newest
+    of its rows, and the newest of those loaded before its month closed.
     """
     t = Tables(spark, base_dir)
     frames = []
     for c in CONNECTORS:
-        keys, order = sales_keys(c), sales_order(c)
+        keys = sales_keys(c)
         closes = F.date_add(F.last_day("end_date"), LATE_DAYS + 1).cast("timestamp")
-        feed = star.sales_feed_valid(t, c).where(star.date_window("end_date")).withColumn(
-            "in_time", F.coalesce(F.col("ingestion_timestamp") < closes, F.lit(False)))
-        newest = latest_per_key(feed, [*keys, "in_time"], order)
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        amount, quantity = (F.coalesce(x, F.lit(0)) for x in (c.sales_amount, c.sales_quantity))
-        frames.append(newest.withColumn("final", place == 1).groupBy(*keys).agg(
-            F.max("in_time").alias("was_known"),
-            F.max(F.when(F.col("final"), amount)).alias("final_amount"),
-            F.max(F.when(F.col("final"), quantity)).alias("final_quantity"),
-            F.max(F.when(F.col("in_time"), amount)).alias("closed_amount"),
-            F.max(F.when(F.col("in_time"), quantity)).alias("closed_quantity"),
-        ).select(F.lit(c.retailer).alias("retailer"), month_start("end_date").alias("month"), "was_known",
-                 "final_amount", "final_quantity", "closed_amount", "closed_quantity"))
+        # the largest is the first in the order of current sales
+        row = F.struct("report_date", "ingestion_timestamp", F.col(c.sales_amount).alias("amount"),
+                       F.col(c.sales_quantity).alias("quantity"))
+        feed = star.sales_feed_valid(t, c).where(star.date_window("end_date")).repartition(*keys)
+        sales = feed.groupBy(*keys).agg(F.max(row).alias("final"),
+                                        F.max(F.when(F.col("ingestion_timestamp") < closes, row)).alias("closed"))
+        known = F.col("closed").isNotNull()
+        frames.append(sales.select(
+            F.lit(c.retailer).alias("retailer"), month_start("end_date").alias("month"), known.alias("was_known"),
+            *(F.coalesce(f"final.{m}", F.lit(0)).alias(f"final_{m}") for m in ("amount", "quantity")),
+            *(F.when(known, F.coalesce(f"closed.{m}", F.lit(0))).alias(f"closed_{m}") for m in ("amount", "quantity"))))
     changed = F.col("was_known") & ((F.col("closed_amount") != F.col("final_amount"))
                                     | (F.col("closed_quantity") != F.col("final_quantity")))
     sums = frames[0].unionByName(frames[1]).groupBy("retailer", "month").agg(
