@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.keys import dec
+from martlake.operators.dedupe import latest_per_key
 from martlake.plans import star
 from martlake.plans.connectors import CONNECTORS
+from martlake.plans.loading import sales_keys, sales_order
 from martlake.sources.readers import Tables
 
 ITEM = ["retailer", "account_id", "connector_id", "store_key", "product_key"]
@@ -28,11 +30,14 @@ def stockout_periods(spark: SparkSession, base_dir: str, as_of: dt.date = star.A
     for c in CONNECTORS:
         item = [F.lit(c.retailer).alias("retailer"), *star.TENANT, F.col(c.store_key).alias("store_key"),
                 F.col(c.product_key).alias("product_key")]
-        counts = star.current_inventory(t, c).where(F.col(c.on_hand_quantity).isNotNull())
+        # rows that tie in these orders have equal quantities
+        counts = latest_per_key(star.inventory_feed_valid(t, c), star.inventory_keys(c), star.inventory_order(c),
+                                tiebreak_all=False).where(F.col(c.on_hand_quantity).isNotNull())
         lines.append(counts.select(*item, F.col("report_date").alias("day"), (F.col(c.on_hand_quantity) <= 0).alias("out"),
                                    F.lit(None).cast("decimal(18,4)").alias("sold")))
-        lines.append(star.current_sales(t, c).select(*item, F.col("end_date").alias("day"), F.lit(None).cast("boolean").alias("out"),
-                                                     F.col(c.sales_quantity).alias("sold")))
+        sales = latest_per_key(star.sales_feed_valid(t, c), sales_keys(c), sales_order(c), tiebreak_all=False)
+        lines.append(sales.select(*item, F.col("end_date").alias("day"), F.lit(None).cast("boolean").alias("out"),
+                                  F.col(c.sales_quantity).alias("sold")))
     events = reduce(DataFrame.unionByName, lines).where(F.col("day") < F.lit(as_of))
     # a count holds from its own day on, so it comes before that day's sales
     line = Window.partitionBy(*ITEM).orderBy("day", F.col("out").isNull())
