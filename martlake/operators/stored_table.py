@@ -76,15 +76,16 @@ class StoredTable:
         before = self.state()
         if parts:
             columns = [c for c in batch.columns if c != PART]
-            rows = latest_per_key(batch, keys, order).withColumn("_new", F.lit(1))
             old = self.read(before, parts)
-            if old is not None:
-                rows = old.select(*columns, PART, F.lit(0).alias("_new")).unionByName(rows)
-            key = Window.partitionBy(*keys)
-            first = key.orderBy(*order, *(F.col(c).asc_nulls_last() for c in columns if c not in keys), "_new")
-            merged = rows.withColumns({"_place": F.row_number().over(first), "_oldest": F.min("_new").over(key)}).where(
-                "_place = 1").withColumn(CHANGE, F.when(F.col("_new") == 0, KEPT).when(F.col("_oldest") == 0, UPDATED)
-                                         .otherwise(INSERTED))
+            if old is None:
+                merged = latest_per_key(batch, keys, order).withColumn(CHANGE, F.lit(INSERTED))
+            else:
+                rows = old.select(*columns, PART, F.lit(0).alias("_new")).unionByName(batch.withColumn("_new", F.lit(1)))
+                key = Window.partitionBy(*keys)
+                first = key.orderBy(*order, *(F.col(c).asc_nulls_last() for c in columns if c not in keys), "_new")
+                merged = rows.withColumns({"_place": F.row_number().over(first), "_oldest": F.min("_new").over(key)}).where(
+                    "_place = 1").withColumn(CHANGE, F.when(F.col("_new") == 0, KEPT).when(F.col("_oldest") == 0, UPDATED)
+                                             .otherwise(INSERTED))
             return self.replace(before, merged.select(*columns, PART, CHANGE), parts, marks)
         return self.replace(before, None, parts, marks)
 

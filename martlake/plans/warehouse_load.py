@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +21,7 @@ from martlake.sources.readers import Tables
 
 CUTOFF = dt.datetime(2024, 12, 1)
 LOADED = "ingestion_timestamp"
+LOADS_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
@@ -110,9 +112,12 @@ REPORT = ("table_name string, rows_before bigint, rows_read bigint, rejected big
 
 
 def load_warehouse(spark: SparkSession, base_dir: str, target_dir: str, until: dt.datetime | None = None) -> DataFrame:
-    """Run every load into its table under ``target_dir``; one report row each."""
+    """Run every load into its table under ``target_dir``; one report row each.
+    Each load has a table of its own, so some run side by side."""
     t = Tables(spark, base_dir)
-    return spark.createDataFrame([run_load(t, load, f"{target_dir}/{load.name}", until) for load in loads()], REPORT)
+    with ThreadPoolExecutor(LOADS_AT_ONCE) as pool:
+        rows = list(pool.map(lambda load: run_load(t, load, f"{target_dir}/{load.name}", until), loads()))
+    return spark.createDataFrame(rows, REPORT)
 
 
 def incremental_warehouse_load(spark: SparkSession, base_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
