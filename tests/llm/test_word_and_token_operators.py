@@ -151,3 +151,14 @@ def test_ids_put_together_from_words_equal_those_of_whole_texts():
     texts = ["", " ", "\n\n", *("".join(draw.choices(pieces[:-1 - (i % 5 > 0)], k=draw.randint(1, 30))) for i in range(5000))]
     assert encoder.by_word
     assert encoder.encode(texts) == encoder.whole(texts)
+
+
+def test_words_beside_marks_are_encoded_once(tokenizer_file, monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_CHARS", 20)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    texts = ["un été, (un été) un été! l'été\n", "", "a×b÷c 42km", " \t été"]
+    assert encoder.encode(texts) == encoder.whole(texts)
+    assert {" été", ",", ")", "!", " 42", "km"} <= encoder.known.keys()
+    assert encoder.encode(["été, un"]) == encoder.whole(["été, un"])
+    assert " été" not in encoder.known
