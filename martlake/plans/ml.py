@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.keys import finite
-from martlake.operators.features import FeatureFit, fit_features, md5_bucket, split_column
+from martlake.operators.features import NUMERIC, FeatureFit, fit_features, md5_bucket, split_column
+from martlake.operators.forests import grid_accuracy, read_forest
 from martlake.operators.ranking import exact_quantiles
 from martlake.plans import star
 from martlake.session import work_path
@@ -174,38 +175,46 @@ def train_high_value_classifiers(spark: SparkSession, base_dir: str, save: bool
     return _ranked_classifiers(spark, rows)
 
 
-def _rf_accuracy(train: DataFrame, valid: DataFrame, trees: int, depth: int) -> float:
-    model = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth,
-                                   seed=SEED).fit(train)
-    return MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(model.transform(valid))
-
-
 def _folds(spark, base_dir) -> DataFrame:
+    """Train rows with their fold, dealt out over all cores however few files
+    hold them.  Customers alike lie together: they take the same way down a
+    tree, which keeps its counts in the processor's cache."""
     m, _ = matrix(spark, base_dir)
-    tr = m.where(F.col("split") == "train").withColumn("fold", md5_bucket(F.col("customer_id"), 5))
-    return _vec(tr.withColumn("label", F.col("label").cast("double"))).cache()
+    tr = _vec(m.where(F.col("split") == "train")).select(
+        "customer_id", md5_bucket(F.col("customer_id"), 5).alias("fold"), F.col("label").cast("double"), "features", "fv")
+    parts = max(spark.sparkContext.defaultParallelism, tr.rdd.getNumPartitions())
+    alike = [F.col("features")[i] > 0 for i in range(len(NUMERIC))]
+    return tr.repartition(parts, "customer_id").sortWithinPartitions(*alike, "customer_id").drop("features").cache()
+
+
+def _forest(trees: int, depth: int) -> RandomForestClassifier:
+    # rows keep their place in every tree instead of walking down from the root at each level
+    return RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth, seed=SEED,
+                                  cacheNodeIds=True, checkpointInterval=-1)
 
 
 def tune_classifier(spark: SparkSession, base_dir: str, trees=(20, 50, 100), depths=(5, 10),
                     save: bool = True) -> DataFrame:
-    """Five-fold grid search of a random forest; folds from the MD5 bucket."""
+    """Five-fold grid search of a random forest; folds from the MD5 bucket.
+    Each fold fits the largest forest, which holds those of all settings."""
     data = _folds(spark, base_dir)
-    jobs = [(t, d, k) for t in trees for d in depths for k in range(5)]
+    out_dir = work_path(spark, "tuning", fresh=True)
 
-    def run(job):
-        t, d, k = job
-        return t, d, k, _rf_accuracy(data.where(F.col("fold") != k), data.where(F.col("fold") == k), t, d)
+    def run(k):
+        path = f"{out_dir}/fold_{k}"
+        _forest(max(trees), max(depths)).fit(data.where(F.col("fold") != k)).write().save(path)
+        found = grid_accuracy(read_forest(spark, path), data.where(F.col("fold") == k), trees, depths)
+        return [(t, d, k, a) for (t, d), a in found.items()]
 
-    rows = _parallel(run, jobs)
+    # two at a time, as each keeps its draws and places of every row in memory
+    rows = [r for found in _parallel(run, range(5), workers=2) for r in found]
     res = spark.createDataFrame(rows, "num_trees int, max_depth int, fold int, accuracy double")
     g = res.groupBy("num_trees", "max_depth").agg(F.avg("accuracy").alias("mean_accuracy"),
                                                   F.stddev_pop("accuracy").alias("std_accuracy"))
     best = sorted(((t, d, sum(r[3] for r in rows if r[0] == t and r[1] == d) / 5) for t in trees for d in depths),
                   key=lambda x: (-x[2], x[0], x[1]))[0]
     if save:
-        model = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=best[0], maxDepth=best[1],
-                                       seed=SEED).fit(data)
-        model.write().overwrite().save(_model_dir(spark, base_dir, "tuned_random_forest"))
+        _forest(best[0], best[1]).fit(data).write().overwrite().save(_model_dir(spark, base_dir, "tuned_random_forest"))
     data.unpersist()
     return g.withColumn("best", (F.col("num_trees") == best[0]) & (F.col("max_depth") == best[1]))
 
